@@ -21,6 +21,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -43,7 +44,7 @@ def build_session(master: str | None = None, app_name: str = "brandpulse",
 def apply_runtime_settings(spark: SparkSession) -> None:
     """Set the runtime SQL settings on an existing session."""
     for key, value in SESSION_SETTINGS.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         spark.conf.set(key, value)
 

@@ -51,11 +51,22 @@ class Store:
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
         self.root = root.rstrip("/")
+        self._log: list[LogEntry] | None = None
 
     # ---- log -------------------------------------------------------------
     def log(self) -> list[LogEntry]:
         """Published entries in batch order. The log has one row per run, so it
         stays small and is read on the driver."""
+        if self._log is None:
+            self._log = self._read_log()
+        return self._log
+
+    def refresh(self) -> "Store":
+        """Forget the cached log, e.g. after another writer published."""
+        self._log = None
+        return self
+
+    def _read_log(self) -> list[LogEntry]:
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
         except AnalysisException:
@@ -70,6 +81,7 @@ class Store:
             "batch_id long, action string, tables array<string>",
         ).withColumn("published_at", F.current_timestamp())
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self._log = None
 
     # ---- batch ids ---------------------------------------------------------
     def next_batch_id(self, staged_names: tuple[str, ...] = ()) -> int:
@@ -77,8 +89,12 @@ class Store:
         best = 0
         for e in self.log():
             best = max(best, e.batch_id)
-        for name in staged_names:
-            m = read_table(self.spark, self.base_dir, name).agg(F.max("batch_id")).first()[0]
+        if staged_names:
+            parts = [read_table(self.spark, self.base_dir, n).select("batch_id") for n in staged_names]
+            union = parts[0]
+            for p in parts[1:]:
+                union = union.unionByName(p)
+            m = union.agg(F.max("batch_id")).first()[0]
             if m is not None:
                 best = max(best, int(m))
         return best + 1
@@ -93,7 +109,10 @@ class Store:
 
     def _read_batch(self, area: str, table: str, batch_id: int, columns: list[str]) -> DataFrame:
         df = self.spark.read.parquet(f"{self.root}/{area}/{table}/batch_id={int(batch_id)}")
-        df = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        if "row_batch_id" in df.columns:
+            df = df.withColumnRenamed("row_batch_id", "batch_id")
+        else:
+            df = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         return df.select(*columns)
 
     # ---- reading -----------------------------------------------------------
