@@ -52,13 +52,15 @@ def flatten_fb_comments(items: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("scraped_at"))
 
 
-def flatten_fb_comments_backfill(items: DataFrame, post_ids: DataFrame) -> DataFrame:
+def flatten_fb_comments_backfill(items: DataFrame, post_ids: DataFrame, how: str = "left") -> DataFrame:
     """The backfill variant: no text cut, likes from likesCount only, numbered IDs
     when missing, the date falling back to timestamp and then the load time.
 
-    ``post_ids`` has (post_url, post_id) with one row per URL.
+    ``post_ids`` has (post_url, post_id). With ``how="left"`` every comment row
+    is kept ('' when its URL has no post); with ``how="inner"`` only comments of
+    the given posts, once per post row.
     """
-    df = items.join(post_ids, "post_url", "left")
+    df = items.join(post_ids, "post_url", how)
     pid = F.coalesce(F.col("post_id"), F.lit(""))
     numbered = F.when(pid != "", F.format_string("%s_comment_%d", pid, F.col("feed_pos"))) \
                 .otherwise(F.format_string("comment_%d", F.col("feed_pos")))

@@ -420,7 +420,7 @@ def backfill_rows(inp: Inputs, page: str | None, offset: int) -> DataFrame:
     latest = fl.latest_fetch(inp.comment_items, "post_url")
     items = inp.comment_items.join(latest, ["post_url", "fetch_id"], "left_semi").where("parsed")
     posts = w.select("post_url", "post_id")
-    return fl.flatten_fb_comments_backfill(items, posts)
+    return fl.flatten_fb_comments_backfill(items, posts, how="inner")
 
 
 def comment_backfill(spark: SparkSession, base_dir: str, page: str | None = None,

@@ -121,3 +121,21 @@ def test_strict_build_raises_before_publishing(spark, data_dir):
     with pytest.raises(builds.ConstraintViolation):
         builds.build_warehouse(store, builds.staged_tables(spark, base), strict=True)
     assert store.refresh().built("warehouse", "fact_posts") is None
+
+
+def test_backfill_matches_brute_force(spark, base):
+    import duckdb
+    out = loading.comment_backfill(spark, base)
+    q = f"""
+    WITH o AS (SELECT *, row_number() OVER (PARTITION BY page ORDER BY batch_id, feed_pos) - 1 AS ord
+               FROM '{base}/staged_fb_posts.parquet'),
+    p AS (SELECT page FROM '{base}/staged_fb_posts.parquet' GROUP BY page ORDER BY count(*) DESC, page LIMIT 1),
+    w AS (SELECT * FROM o WHERE page = (SELECT page FROM p) AND ord >= 33 AND post_url IS NOT NULL AND post_url <> ''),
+    c AS (SELECT * FROM '{base}/fb_comment_items.parquet'),
+    l AS (SELECT post_url, arg_max(fetch_id, (fetched_at, fetch_id)) AS fid FROM c GROUP BY post_url)
+    SELECT w.post_id, count(*) FROM w JOIN l USING (post_url) JOIN c ON c.post_url = w.post_url AND c.fetch_id = l.fid
+    WHERE CASE WHEN json_valid(c.item) THEN json_type(c.item) = 'OBJECT' ELSE false END
+    GROUP BY w.post_id"""
+    want = {pid: n for pid, n in duckdb.sql(q).fetchall()}
+    got = {r.post_id: r["count"] for r in out.groupBy("post_id").count().collect()}
+    assert got == want
