@@ -226,13 +226,20 @@ def latest_comment_items(comment_items: DataFrame) -> DataFrame:
     return comment_items.join(latest, ["post_url", "fetch_id"], "left_semi")
 
 
-def rank_in_fetch(items: DataFrame) -> DataFrame:
-    """0-based rank of each item within its fetch by feed_pos.
-
-    A fetch holds one page of results, so each window group is bounded by the
-    collector's page size."""
+def rank_in_fetch(items: DataFrame, limit: int | None = None) -> DataFrame:
+    """0-based rank of each item within its fetch by feed_pos; with ``limit``,
+    only the first ``limit`` items of each fetch.
+
+    The limit filters on ``row_number()`` itself, so Spark plans a
+    WindowGroupLimit that keeps the first rows of each fetch on the map side
+    before the shuffle: a comment fetch of a viral post can be unbounded, and
+    only ``limit`` of its rows travel.
+    """
     w = Window.partitionBy("fetch_id").orderBy("feed_pos")
-    return items.withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
+    ranked = items.withColumn("_rn", F.row_number().over(w))
+    if limit is not None:
+        ranked = ranked.where(F.col("_rn") <= limit)
+    return ranked.withColumn("rank", (F.col("_rn") - 1).cast("int")).drop("_rn")
 
 
 def payload_field_census(kind_items: dict[str, DataFrame]) -> DataFrame:

@@ -17,7 +17,9 @@ without a per-page loop:
   first key of an earlier fetch: a per-key minimum over candidate occurrences.
 
 All steps are fetch- or item-level joins and windows partitioned by page and
-key; no page's history is ever gathered into one task or onto the driver.
+key. Items are never gathered per page: the only per-page windows run over the
+fetch list (one row per fetch) as streaming sorted windows, and nothing goes
+through the driver but the length of the longest move chain.
 """
 
 from __future__ import annotations

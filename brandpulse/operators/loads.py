@@ -67,7 +67,7 @@ def fb_comments_for_posts(posts: DataFrame, comment_items: DataFrame, cap: int |
     latest = fl.latest_fetch(comment_items, "post_url")
     chosen = comment_items.join(latest, ["post_url", "fetch_id"], "left_semi")
     if cap is not None:
-        chosen = fl.rank_in_fetch(chosen).where(F.col("rank") < cap)
+        chosen = fl.rank_in_fetch(chosen, cap)
     comments = fl.flatten_fb_comments(chosen.where("parsed"))
     parents = posts.where(F.col("post_url") != "").select(
         "post_url", "post_id", F.col("page").alias("post_page"))

@@ -378,9 +378,8 @@ def run_full_load(spark: SparkSession, base_dir: str, store: Store) -> int:
     pending = stt.pending_pages(inp.brand_pages, inp.page_state)
     rows = post_rows(inp).join(pending.select(*PAGE), PAGE, "left_semi")
     latest = ld.latest_fetch_per_page(rows)
-    ranked = fl.rank_in_fetch(rows.join(latest, [*PAGE, "fetch_id"], "left_semi"))
-    chosen = ranked.where((F.col("rank") < FULL_LOAD_POST_CAP) & F.col("post_key").isNotNull()) \
-        .select("platform", "fetch_id", "feed_pos")
+    ranked = fl.rank_in_fetch(rows.join(latest, [*PAGE, "fetch_id"], "left_semi"), FULL_LOAD_POST_CAP)
+    chosen = ranked.where(F.col("post_key").isNotNull()).select("platform", "fetch_id", "feed_pos")
     new = rows_for(inp, chosen, comment_cap=FULL_LOAD_COMMENT_CAP)
     batch_id = store.next_batch_id(STAGED_TABLES)
     tables = write_rows(store, new, batch_id)
