@@ -54,7 +54,7 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
     """Calendar with key, day, month, month name, quarter, year, weekend flag and season.
 
     ``season_from="start"`` takes the season from the calendar's first day for
-    every row, as the original workflow does.
+    every row, as the calendar of the first warehouse build did.
     """
     days = generate_dates(spark, start, end)
     d = F.col("full_date")

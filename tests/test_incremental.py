@@ -1,6 +1,6 @@
-"""The fetch-by-fetch fold, against a plain sequential reference.
+"""The fetch-by-fetch fold, against a plain sequential walk.
 
-The reference walks each page's fetches in order the way a single loader
+The sequential version walks each page's fetches in order the way a single loader
 process would; the Spark version resolves the cursor with windows and pointer
 jumping. Fetches here are made up for the test: small key alphabets, empty keys
 and unparsable items (None) on purpose.
@@ -16,7 +16,7 @@ from brandpulse.operators.incremental import apply_fetches, jump_levels
 T0 = dt.datetime(2026, 1, 1)
 
 
-def reference(fetches, cursor, known):
+def sequential(fetches, cursor, known):
     """fetches: list of (fetch_id, [key or None per feed position]) in order."""
     known = set(known)
     new = []
@@ -65,7 +65,7 @@ def run(spark, pages):
 def expected(pages):
     new, cursors, known = [], {}, {}
     for page, (cursor, k0, fetches) in pages.items():
-        n, c, k = reference(fetches, cursor, k0)
+        n, c, k = sequential(fetches, cursor, k0)
         new += [(page, f, p, key) for f, p, key in n]
         cursors[page] = c
         known[page] = k
@@ -119,7 +119,7 @@ def random_pages(seed, n_pages=24):
     return pages
 
 
-def test_fold_matches_sequential_reference(spark):
+def test_fold_matches_sequential_walk(spark):
     for seed in (1, 2):
         pages = random_pages(seed)
         got_new, got_cursors, got_known = run(spark, pages)
