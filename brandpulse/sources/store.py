@@ -116,13 +116,26 @@ class Store:
         return df.select(*columns)
 
     # ---- reading -----------------------------------------------------------
+    def _base(self, table: str) -> DataFrame | None:
+        try:
+            return read_table(self.spark, self.base_dir, table)
+        except AnalysisException:
+            return None
+
     def staged(self, table: str) -> DataFrame:
-        """The published content of one staged table."""
-        base = read_table(self.spark, self.base_dir, table)
+        """The published content of one staged table. A table missing from the
+        base folder is the appended batches alone (created by its first append)."""
+        entries = [e for e in self.log() if table in e.tables]
+        base = self._base(table)
+        if base is None:
+            appended = [e.batch_id for e in entries if e.action == "append"]
+            if not appended:
+                raise FileNotFoundError(f"staged table {table} has neither a base table nor appended batches")
+            return (self.spark.read.parquet(f"{self.root}/staged/{table}")
+                    .where(F.col("batch_id").isin(appended)))
         columns = base.columns
         start = None
         out = base
-        entries = [e for e in self.log() if table in e.tables]
         for e in entries:
             if e.action == "reset":
                 start, out = e.batch_id, base.limit(0)

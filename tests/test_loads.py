@@ -139,3 +139,14 @@ def test_backfill_matches_brute_force(spark, base):
     want = {pid: n for pid, n in duckdb.sql(q).fetchall()}
     got = {r.post_id: r["count"] for r in out.groupBy("post_id").count().collect()}
     assert got == want
+
+
+def test_append_creates_missing_table(spark, base):
+    landing = tempfile.mkdtemp(prefix="brandpulse-nostaged-")
+    for t in ("fb_post_items", "brand_pages"):
+        spark.read.parquet(f"{base}/{t}.parquet").write.parquet(f"{landing}/{t}.parquet")
+    store = Store(spark, landing, new_run_dir(spark, "test_create"))
+    assert loading.append_latest_fb_posts(spark, landing, store, 7)
+    table = store.refresh().staged("staged_fb_posts")
+    assert table.count() > 0 and {r.batch_id for r in table.select("batch_id").distinct().collect()} == {7}
+    assert "batch_id" in table.columns
