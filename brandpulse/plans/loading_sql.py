@@ -139,4 +139,6 @@ ORACLES = {
     "add_backfill_counts": ADD_BACKFILL_COUNTS_SQL,
     "brand_page_registry": BRAND_PAGE_REGISTRY_SQL,
     "uncommented_posts": UNCOMMENTED_POSTS_SQL,
+    "post_ordinals": POST_ORDINALS_SQL,
+    "backfill_worklist": BACKFILL_WORKLIST_SQL,
 }
