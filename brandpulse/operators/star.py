@@ -101,6 +101,11 @@ class Star:
     dim_campaign: DataFrame
     fact_posts: DataFrame
     dim_comments: DataFrame
+    # The fact without campaign_id, for reports that do not use it. The join to the
+    # campaign dimension never drops a row (the dimension holds every label that
+    # occurs), so leaving it out keeps the same rows and lets column pruning skip
+    # the keyword classification of every post.
+    fact_by_brand: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_date": self.dim_date, "dim_brand": self.dim_brand,
@@ -121,4 +126,6 @@ def build_star(spark: SparkSession, fb_posts: DataFrame, ig_posts: DataFrame,
         dim_campaign=campaigns,
         fact_posts=fact_posts(posts, brands, campaigns),
         dim_comments=dim_comments(conform_comments(fb_comments, ig_comments)),
+        fact_by_brand=posts.join(brands, posts["page"] == brands["brand_name"], "inner").select(
+            "post_id", "brand_id", "date_key", "likes", "shares", "comments_count", "platform"),
     )

@@ -124,7 +124,7 @@ def dim_comments(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_brands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top three brands by total likes."""
     st = star_from(spark, base_dir)
-    return reports.top_brands(st.fact_posts, st.dim_brand, 3)
+    return reports.top_brands(st.fact_by_brand, st.dim_brand, 3)
 
 
 def campaign_performance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,30 +142,30 @@ def campaign_performance_corrected(spark: SparkSession, base_dir: str) -> DataFr
 def monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly brand trend with a rolling average over three rows."""
     st = star_from(spark, base_dir)
-    return reports.monthly_trend(st.fact_posts, st.dim_brand, st.dim_date, "rows")
+    return reports.monthly_trend(st.fact_by_brand, st.dim_brand, st.dim_date, "rows")
 
 
 def monthly_trend_months(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly brand trend with a rolling average over three calendar months."""
     st = star_from(spark, base_dir)
-    return reports.monthly_trend(st.fact_posts, st.dim_brand, st.dim_date, "months")
+    return reports.monthly_trend(st.fact_by_brand, st.dim_brand, st.dim_date, "months")
 
 
 def platform_monthly_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     st = star_from(spark, base_dir)
-    return reports.platform_monthly_engagement(st.fact_posts, st.dim_date)
+    return reports.platform_monthly_engagement(st.fact_by_brand, st.dim_date)
 
 
 def comments_per_post(spark: SparkSession, base_dir: str) -> DataFrame:
     st = star_from(spark, base_dir)
-    return reports.comments_per_post(st.fact_posts, st.dim_comments)
+    return reports.comments_per_post(st.fact_by_brand, st.dim_comments)
 
 
 def brand_intent_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     st = star_from(spark, base_dir)
-    return reports.brand_intent_mix(st.fact_posts, st.dim_brand, st.dim_comments)
+    return reports.brand_intent_mix(st.fact_by_brand, st.dim_brand, st.dim_comments)
 
 
 def commenter_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     st = star_from(spark, base_dir)
-    return reports.commenter_activity(st.fact_posts, st.dim_comments)
+    return reports.commenter_activity(st.fact_by_brand, st.dim_comments)
