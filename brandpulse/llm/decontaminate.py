@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandpulse.llm.filters import bitmaps, to_bytes
 from brandpulse.llm.words import LETTERS_AND_DIGITS, hash_ngrams, hash_words, mix
 from brandpulse.session import checkpoint_root
 
@@ -77,16 +78,6 @@ def _candidates(batches: Iterator[pa.RecordBatch], lengths: list[int], known) ->
                                          ["id", "n_words", "found"])
 
 
-def _filter(slots: DataFrame) -> bytes:
-    """The filter's bits; its size is fixed, however many fingerprints there are."""
-    number = F.col("slot") + 1
-    bits = bytearray(FILTER_BITS // 8)
-    for row in slots.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).toLocalIterator():
-        bits[(row.bucket - 1) * 4096:row.bucket * 4096] = row.bits
-    return bytes(bits)
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Which words of each document stand in a benchmark passage, and of which items.
@@ -104,7 +95,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         F.encode(F.coalesce(item_text_col, F.lit("")), "UTF-8").alias("text"),
     ).mapInArrow(_item_windows, "item string, length int, window binary, slot long").checkpoint()
     lengths = sorted(row.length for row in windows.select("length").distinct().collect())
-    known = spark.sparkContext.broadcast(_filter(windows.select("slot")))
+    known = spark.sparkContext.broadcast(to_bytes(bitmaps(windows), FILTER_BITS))
     scanned = docs.select(
         F.col(id_col).alias("id"), F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("text"))
     schema = f"id {scanned.schema['id'].dataType.simpleString()}, n_words long, found array<struct<start:int,window:binary>>"

@@ -8,38 +8,19 @@ filter decides how many rows shuffle, never which copies are found.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Slots of the filter per row, and its limits in bits (8 KB to 128 MB when broadcast).
-BITS_PER_ROW, MIN_BITS, MAX_BITS = 16, 1 << 16, 1 << 30
-
-
-def _slot(text: Column, bits: int) -> Column:
-    return F.pmod(F.xxhash64(text), F.lit(bits)) + 1
-
-
-def repeat_filter(texts: DataFrame, text: Column, bits: int) -> DataFrame:
-    """Bitmaps of the slots that at least two rows of ``texts`` fall into."""
-    slots = texts.select(_slot(text, bits).alias("slot")).groupBy("slot").count().where("count > 1")
-    return slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap"))
+from brandpulse.llm.filters import bitmaps, filter_bits, flag_possible, slot_of
 
 
 def flag_possible_copies(docs: DataFrame, text_col: str = "text", bits: int | None = None) -> DataFrame:
     """``row`` (the whole input row), ``text`` (null as empty) and ``possible``, which
     is true for every row whose text occurs more than once."""
     rows = docs.select(F.struct("*").alias("row")).withColumn("text", F.coalesce(F.col("row")[text_col], F.lit("")))
-    if bits is None:
-        bits = min(MAX_BITS, max(MIN_BITS, 1 << (BITS_PER_ROW * docs.count()).bit_length()))
-    marked = repeat_filter(rows, F.col("text"), bits)
-    position = F.bitmap_bit_position("slot")
-    byte = F.conv(F.hex(F.substring("bitmap", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    bit = F.pow(F.lit(2), position % 8).cast("int")
-    return (rows.withColumn("slot", _slot(F.col("text"), bits))
-            .withColumn("bucket", F.bitmap_bucket_number("slot"))
-            .join(F.broadcast(marked), "bucket", "left")
-            .select("row", "text", F.coalesce(byte.bitwiseAND(bit) > 0, F.lit(False)).alias("possible")))
+    bits = bits or filter_bits(docs.count())
+    repeated = rows.select(slot_of(F.col("text"), bits).alias("slot")).groupBy("slot").count().where("count > 1")
+    return flag_possible(rows, F.col("text"), bitmaps(repeated), bits)
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandpulse.llm.components import connected_components
+from brandpulse.llm.filters import bitmaps, filter_bits, flag_possible, slot_of
 from brandpulse.llm.words import ASCII_LOWER, hash_ngrams, hash_words
 from brandpulse.session import checkpoint_root
 
@@ -177,16 +178,25 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(b, "b").join(a, "a")
 
 
+def _with_partner(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Rows whose key is in ``keys``, and by chance a few others, without a shuffle."""
+    bits = filter_bits(keys.count())
+    maps = bitmaps(keys.select(slot_of(F.col(key), bits).alias("slot")))
+    return flag_possible(rows, F.col(key), maps, bits).where("possible").drop("possible")
+
+
 def _links(classes: DataFrame, texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     """Links (a, b) between representatives that connect exactly what is connected."""
     entries = classes.select("id", "size", "rare", F.posexplode("prefix").alias("position", "shingle"))
-    least = F.min(F.struct("rare", "id")).alias("least")
-    lists = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), least).where("n > 1")
+    repeated = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    entries = _with_partner(entries, "shingle", repeated)
     # Joined on another form of the hash, so that a frequent n-gram's entries can be split.
-    lists = lists.select(F.col("shingle").cast("string").alias("list"), "n", F.col("least.id").alias("hub"))
-    listed = entries.withColumn("list", F.col("shingle").cast("string")).join(lists, "list").select(
+    hubs = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "id")).alias("least")).where("n > 1")
+    hubs = hubs.select(F.col("shingle").cast("string").alias("list"), "n", F.col("least.id").alias("hub"))
+    listed = entries.withColumn("list", F.col("shingle").cast("string")).join(hubs, "list").select(
         "list", "n", "hub", "id", "size", "position").checkpoint()
-    sets = texts.join(listed.select("id").distinct(), "id").mapInArrow(
+    ids = listed.select("id").distinct().checkpoint()
+    sets = _with_partner(texts, "id", ids).join(ids, "id").mapInArrow(
         lambda batches: _sets(batches, n), "id long, set binary").checkpoint()
 
     short = listed.where(F.col("n") <= SHORT_LIST)
