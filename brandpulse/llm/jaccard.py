@@ -195,9 +195,6 @@ def _links(classes: DataFrame, texts: DataFrame, n: int, threshold: Fraction) ->
     hubs = hubs.select(F.col("shingle").cast("string").alias("list"), "n", F.col("least.id").alias("hub"))
     listed = entries.withColumn("list", F.col("shingle").cast("string")).join(hubs, "list").select(
         "list", "n", "hub", "id", "size", "position").checkpoint()
-    ids = listed.select("id").distinct().checkpoint()
-    sets = _with_partner(texts, "id", ids).join(ids, "id").mapInArrow(
-        lambda batches: _sets(batches, n), "id long, set binary").checkpoint()
 
     short = listed.where(F.col("n") <= SHORT_LIST)
     a, b = (short.select("list", *[F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "position")]) for k in "ab")
@@ -206,11 +203,16 @@ def _links(classes: DataFrame, texts: DataFrame, n: int, threshold: Fraction) ->
     pairs = (a.join(b, "list").where("id_a < id_b")
              .where(high * F.least("size_a", "size_b") >= low * F.greatest("size_a", "size_b"))
              .where((low + high) * left >= low * (F.col("size_a") + F.col("size_b")))
-             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct().checkpoint())
+    members = listed.where(F.col("n") > SHORT_LIST).where("id <> hub").select(
+        F.col("hub").alias("a"), F.col("id").alias("b"), F.col("size").alias("size_b")).distinct().checkpoint()
+
+    # Only the texts of these documents are read again, for their whole sets.
+    ids = pairs.unionByName(members.select("a", "b")).select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    sets = _with_partner(texts, "id", ids).join(ids, "id").mapInArrow(
+        lambda batches: _sets(batches, n), "id long, set binary").checkpoint()
     direct = _with_sets(pairs, sets).mapInArrow(lambda batches: _verified(batches, threshold), "a long, b long")
 
-    members = listed.where(F.col("n") > SHORT_LIST).where("id <> hub").select(
-        F.col("hub").alias("a"), F.col("id").alias("b"), F.col("size").alias("size_b")).distinct()
     around = _with_sets(members, sets).mapInArrow(
         lambda batches: _differences(batches, threshold),
         "hub long, id long, size long, near boolean, change binary").checkpoint()
