@@ -185,6 +185,24 @@ def _with_partner(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return flag_possible(rows, F.col(key), maps, bits).where("possible").drop("possible")
 
 
+def _candidates(listed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs (a < b) from the short lists whose sizes, positions and number of shared n-grams allow a link."""
+    low, high = threshold.numerator, threshold.denominator
+    frequent = listed.groupBy("id").agg(F.count_if(F.col("n") > SHORT_LIST).alias("frequent"))
+    short = listed.where(F.col("n") <= SHORT_LIST).join(frequent, "id")
+    a, b = (short.select("list", *[F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "position", "frequent")]) for k in "ab")
+    both = low * (F.col("size_a") + F.col("size_b"))
+    left = F.least(F.col("size_a") - F.col("position_a"), F.col("size_b") - F.col("position_b"))
+    # What two sets share is listed for both, or lies beyond the listed part of one of them.
+    beyond = F.ceil(low * F.greatest("size_a", "size_b") / high) - 1
+    most = F.col("shared") + F.least("frequent_a", "frequent_b") + beyond
+    return (a.join(b, "list").where("id_a < id_b")
+            .where(high * F.least("size_a", "size_b") >= low * F.greatest("size_a", "size_b"))
+            .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "size_a", "size_b", "frequent_a", "frequent_b")
+            .agg(F.count(F.lit(1)).alias("shared"), F.max(left).alias("left"))
+            .where(((low + high) * F.col("left") >= both) & ((low + high) * most >= both)).select("a", "b"))
+
+
 def _links(classes: DataFrame, texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     """Links (a, b) between representatives that connect exactly what is connected."""
     entries = classes.select("id", "size", "rare", F.posexplode("prefix").alias("position", "shingle"))
@@ -196,14 +214,7 @@ def _links(classes: DataFrame, texts: DataFrame, n: int, threshold: Fraction) ->
     listed = entries.withColumn("list", F.col("shingle").cast("string")).join(hubs, "list").select(
         "list", "n", "hub", "id", "size", "position").checkpoint()
 
-    short = listed.where(F.col("n") <= SHORT_LIST)
-    a, b = (short.select("list", *[F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "position")]) for k in "ab")
-    low, high = threshold.numerator, threshold.denominator
-    left = F.least(F.col("size_a") - F.col("position_a"), F.col("size_b") - F.col("position_b"))
-    pairs = (a.join(b, "list").where("id_a < id_b")
-             .where(high * F.least("size_a", "size_b") >= low * F.greatest("size_a", "size_b"))
-             .where((low + high) * left >= low * (F.col("size_a") + F.col("size_b")))
-             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct().checkpoint())
+    pairs = _candidates(listed, threshold).checkpoint()
     members = listed.where(F.col("n") > SHORT_LIST).where("id <> hub").select(
         F.col("hub").alias("a"), F.col("id").alias("b"), F.col("size").alias("size_b")).distinct().checkpoint()
 
@@ -211,7 +222,17 @@ def _links(classes: DataFrame, texts: DataFrame, n: int, threshold: Fraction) ->
     ids = pairs.unionByName(members.select("a", "b")).select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
     sets = _with_partner(texts, "id", ids).join(ids, "id").mapInArrow(
         lambda batches: _sets(batches, n), "id long, set binary").checkpoint()
-    direct = _with_sets(pairs, sets).mapInArrow(lambda batches: _verified(batches, threshold), "a long, b long")
+
+    def verified(some: DataFrame) -> DataFrame:
+        return _with_sets(some, sets).mapInArrow(lambda batches: _verified(batches, threshold), "a long, b long").checkpoint()
+
+    # Copies of one text are mostly similar to the same document. Once each document is compared with
+    # its smallest partner, only pairs that this has not connected yet need a look.
+    first = verified(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    linked_a, linked_b = (first.select(F.col("b").alias(k), F.col("a").alias(f"to_{k}")) for k in "ab")
+    rest = (pairs.join(linked_a, "a", "left").join(linked_b, "b", "left")
+            .where("coalesce(to_a, a) <> coalesce(to_b, b) and not a <=> to_b").select("a", "b"))
+    direct = first.unionByName(verified(rest))
 
     around = _with_sets(members, sets).mapInArrow(
         lambda batches: _differences(batches, threshold),
