@@ -17,6 +17,7 @@ pairs of a large group. It works in these steps:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -52,13 +53,13 @@ def _frequent(batches: Iterator[pa.RecordBatch], n: int, least: int) -> Iterator
             yield pa.RecordBatch.from_arrays([found[often].view(np.int64), counts[often]], ["shingle", "n"])
 
 
-def frequent_shingles(texts: DataFrame, n: int, limit: int = 1 << 16) -> np.ndarray:
+def frequent_shingles(texts: DataFrame, n: int, limit: int = 1 << 18) -> np.ndarray:
     """The n-grams found in most documents, the most frequent first, at most ``limit``.
     They only set the order in which a set's n-grams are indexed. Any order gives the same
     links; one that puts frequent n-grams last keeps the index lists short."""
-    counts = texts.mapInArrow(lambda batches: _frequent(batches, n, 4), "shingle long, n long")
+    counts = texts.mapInArrow(lambda batches: _frequent(batches, n, 2), "shingle long, n long")
     top = counts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(limit)
-    return np.array([row.shingle for row in top.collect()], np.int64).view(np.uint64)
+    return top.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64)
 
 
 def _indexed(batches: Iterator[pa.RecordBatch], n: int, share: Fraction, order) -> Iterator[pa.RecordBatch]:
@@ -190,13 +191,14 @@ def _candidates(listed: DataFrame, threshold: Fraction) -> DataFrame:
     low, high = threshold.numerator, threshold.denominator
     frequent = listed.groupBy("id").agg(F.count_if(F.col("n") > SHORT_LIST).alias("frequent"))
     short = listed.where(F.col("n") <= SHORT_LIST).join(frequent, "id")
-    a, b = (short.select("list", *[F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "position", "frequent")]) for k in "ab")
+    a, b = (short.select("list", *[F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "position", "frequent", "band", "bands")])
+            for k in "ab")
     both = low * (F.col("size_a") + F.col("size_b"))
     left = F.least(F.col("size_a") - F.col("position_a"), F.col("size_b") - F.col("position_b"))
     # What two sets share is listed for both, or lies beyond the listed part of one of them.
     beyond = F.ceil(low * F.greatest("size_a", "size_b") / high) - 1
     most = F.col("shared") + F.least("frequent_a", "frequent_b") + beyond
-    return (a.join(b, "list").where("id_a < id_b")
+    return (a.join(b, "list").where("id_a < id_b and bands_a = greatest(band_a, band_b)")
             .where(high * F.least("size_a", "size_b") >= low * F.greatest("size_a", "size_b"))
             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "size_a", "size_b", "frequent_a", "frequent_b")
             .agg(F.count(F.lit(1)).alias("shared"), F.max(left).alias("left"))
@@ -208,11 +210,15 @@ def _links(classes: DataFrame, texts: DataFrame, n: int, threshold: Fraction) ->
     entries = classes.select("id", "size", "rare", F.posexplode("prefix").alias("position", "shingle"))
     repeated = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
     entries = _with_partner(entries, "shingle", repeated)
-    # Joined on another form of the hash, so that a frequent n-gram's entries can be split.
+    # Sets that link have sizes of the same band or of neighbouring ones: they share one of their two lists.
+    width = math.log(threshold.denominator / threshold.numerator) * 1.01
+    entries = entries.withColumn("band", F.floor(F.log("size") / width)).withColumn(
+        "bands", F.explode(F.array("band", F.col("band") + 1))).withColumn("shingle", F.concat_ws(":", "shingle", "bands"))
+    # Joined on another form of the list's name, so that a long list's entries can be split.
     hubs = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "id")).alias("least")).where("n > 1")
-    hubs = hubs.select(F.col("shingle").cast("string").alias("list"), "n", F.col("least.id").alias("hub"))
-    listed = entries.withColumn("list", F.col("shingle").cast("string")).join(hubs, "list").select(
-        "list", "n", "hub", "id", "size", "position").checkpoint()
+    hubs = hubs.select(F.encode("shingle", "UTF-8").alias("list"), "n", F.col("least.id").alias("hub"))
+    listed = entries.withColumn("list", F.encode("shingle", "UTF-8")).join(hubs, "list").select(
+        "list", "n", "hub", "id", "size", "position", "band", "bands").checkpoint()
 
     pairs = _candidates(listed, threshold).checkpoint()
     members = listed.where(F.col("n") > SHORT_LIST).where("id <> hub").select(
