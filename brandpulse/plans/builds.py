@@ -132,7 +132,7 @@ def build_warehouse(store: Store, staged: Staged, strict: bool = False) -> int:
     store.write_batch("reports", "warehouse_checks", checks, batch_id)
     if strict:
         bad = (spark.read.parquet(f"{store.root}/reports/warehouse_checks/batch_id={batch_id}")
-               .where("violations > 0").limit(20).collect())
+               .where("violations > 0").collect())
         if bad:
             raise ConstraintViolation("; ".join(f"{r.check} {r.table_name}.{r.column_name}: {r.violations}"
                                                 for r in bad))

@@ -113,6 +113,10 @@ def keys_of(inp: Inputs) -> DataFrame:
     return post_rows(inp).where(F.col("post_key").isNotNull()).drop("fetched_at")
 
 
+#: Noted in the log by runs whose published state covers all stored posts.
+SEEDED = "state:seeded"
+
+
 def seeded(inp: Inputs) -> tuple[DataFrame, DataFrame]:
     normalized = stt.normalize_state(inp.brand_pages, inp.page_state)
     existing = stt.existing_keys(inp.fb_posts, inp.ig_posts)
@@ -271,7 +275,7 @@ def uncommented_posts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("comments_count").alias("comments_count"),
         F.count(F.lit(1)).alias("stored_rows"),
         F.max_by(F.struct("page", "post_url"), F.struct("scraped_at", "batch_id")).alias("_l"))
-    commented = inp.fb_comments.select(strip_point_zero("post_id").alias("post_id"))
+    commented = inp.fb_comments.select(strip_point_zero("post_id").alias("post_id")).distinct()
     return (per_post.where(F.col("comments_count") > 0)
             .join(commented, "post_id", "left_anti")
             .select("post_id", F.col("_l.page").alias("page"), F.col("_l.post_url").alias("post_url"),
@@ -304,16 +308,23 @@ def advance_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- loads ----------------------------------------------------------------------
 def run_incremental(spark: SparkSession, base_dir: str, store: Store, batch_id: int | None = None,
-                    fb_rows: DataFrame | None = None, ig_rows: DataFrame | None = None) -> int:
+                    fb_rows: DataFrame | None = None, ig_rows: DataFrame | None = None,
+                    marks: tuple[str, ...] = ()) -> int:
     """One incremental run into ``store``; returns its batch id.
 
     ``fb_rows`` / ``ig_rows`` limit the run to some landed post rows, as a
     stream's micro-batch does. A retry with the same ``batch_id`` overwrites
-    that batch's partitions before publishing it once.
+    that batch's partitions before publishing it once. ``marks`` are noted in the log with it.
+    State is seeded from the stored posts unless the last change to them was such a run,
+    whose state has them all; applying the same fetches again then changes nothing.
     """
     checkpoint_root(spark)
     inp = inputs_of(spark, base_dir, store, fb_rows, ig_rows)
-    state, known = seeded(inp)
+    changes = [e for e in store.log() if e.action != "build"]
+    if changes and SEEDED in changes[-1].tables:
+        state, known = stt.normalize_state(inp.brand_pages, inp.page_state), inp.seen_keys
+    else:
+        state, known = seeded(inp)
     reg = stt.registry_pages(inp.brand_pages)
     rows = post_rows(inp).join(reg, PAGE, "left_semi")
     outcome = apply_fetches(rows, state.select(*PAGE, "last_seen_post_id"), known)
@@ -337,7 +348,7 @@ def run_incremental(spark: SparkSession, base_dir: str, store: Store, batch_id:
     store.write_batch("state", "seen_keys", outcome.known, batch_id)
     store.write_batch("reports", "fetch_boundaries",
                       outcome.fetches.select(*PAGE, "fetch_id", "cursor_before", "boundary_found"), batch_id)
-    store.publish(batch_id, "append", tables + ["state:page_state", "state:seen_keys"])
+    store.publish(batch_id, "append", tables + ["state:page_state", "state:seen_keys", SEEDED, *marks])
     return batch_id
 
 

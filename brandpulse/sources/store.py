@@ -101,11 +101,10 @@ class Store:
 
     # ---- writing -----------------------------------------------------------
     def write_batch(self, area: str, table: str, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as partition ``batch_id`` of ``area/table``; a retry of the
-        same batch replaces the partition (dynamic partition overwrite)."""
-        (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("batch_id").parquet(f"{self.root}/{area}/{table}"))
+        """Write ``df`` as partition ``batch_id`` of ``area/table``. The partition's own folder is
+        written, so a retry replaces it even where it now has no rows, and an empty
+        batch leaves a file that says which columns it has."""
+        df.drop("batch_id").write.mode("overwrite").parquet(f"{self.root}/{area}/{table}/batch_id={int(batch_id)}")
 
     def _read_batch(self, area: str, table: str, batch_id: int, columns: list[str]) -> DataFrame:
         df = self.spark.read.parquet(f"{self.root}/{area}/{table}/batch_id={int(batch_id)}")
@@ -131,8 +130,10 @@ class Store:
             appended = [e.batch_id for e in entries if e.action == "append"]
             if not appended:
                 raise FileNotFoundError(f"staged table {table} has neither a base table nor appended batches")
-            return (self.spark.read.parquet(f"{self.root}/staged/{table}")
-                    .where(F.col("batch_id").isin(appended)))
+            df = (self.spark.read.parquet(f"{self.root}/staged/{table}").where(F.col("batch_id").isin(appended))
+                  .withColumn("batch_id", F.col("batch_id").cast("bigint")))
+            last = ["batch_id", *[c for c in df.columns if c == "feed_pos"]]
+            return df.select(*[c for c in df.columns if c not in last], *last)
         columns = base.columns
         start = None
         out = base

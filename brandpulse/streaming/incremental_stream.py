@@ -5,12 +5,11 @@ incremental run (``plans.loading.run_incremental``) over the batch's fetches,
 against the state the previous batch published; the state lives in the
 warehouse folder's tables, not in stream memory.
 
-Exactly-once rows: a micro-batch writes under ``batch_id = offset + epoch``.
-If the query stops between a batch's row append and its state publication,
-the restarted query replays the same epoch with the same data, overwrites the
-same partitions and publishes once. If it stops after publication but before
-the stream committed the epoch, the replay finds the batch already published
-and skips it.
+Exactly-once rows: a micro-batch takes the store's next free ``batch_id`` and notes
+its epoch in the log when it is published. If the query stops before that, nothing of
+the batch is visible, and the restarted query applies the epoch again. If it stops after
+publication but before the stream committed the epoch, the replay finds the epoch in the log
+and skips it. Other jobs may write to the store between two runs of the stream.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from brandpulse.plans import loading
 from brandpulse.sources.store import Store
-from brandpulse.sources.tables import STAGED_TABLES, read_table
+from brandpulse.sources.tables import read_table
 
 ITEM_SCHEMA = ("fetch_id bigint, feed_pos int, platform string, page string, "
                "fetched_at timestamp, item string")
@@ -38,17 +37,13 @@ def item_stream(spark: SparkSession, landing_dir: str, table: str, max_files: in
 def start(spark: SparkSession, base_dir: str, landing_dir: str, store: Store,
           max_files: int | None = None):
     """Start the stream; returns the StreamingQuery (trigger availableNow)."""
-    offset = store.next_batch_id(STAGED_TABLES) if not store.log() else _stream_offset(store)
-    _remember_offset(store, offset)
-
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = offset + int(epoch_id)
-        if any(e.batch_id == batch_id for e in Store(spark, base_dir, store.root).log()):
+        current, mark = Store(spark, base_dir, store.root), f"stream:{int(epoch_id)}"
+        if any(mark in e.tables for e in current.log()):
             return
         fb = batch.where(F.col("platform") == "Facebook").drop("platform")
         ig = batch.where(F.col("platform") == "Instagram").drop("platform")
-        loading.run_incremental(spark, base_dir, Store(spark, base_dir, store.root), batch_id=batch_id,
-                                fb_rows=fb, ig_rows=ig)
+        loading.run_incremental(spark, base_dir, current, fb_rows=fb, ig_rows=ig, marks=(mark,))
 
     fb = item_stream(spark, landing_dir, "fb_post_items", max_files).withColumn("platform", F.lit("Facebook"))
     ig = item_stream(spark, landing_dir, "ig_post_items", max_files).withColumn("platform", F.lit("Instagram"))
@@ -59,22 +54,6 @@ def start(spark: SparkSession, base_dir: str, landing_dir: str, store: Store,
             .start())
 
 
-def _offset_path(store: Store) -> str:
-    return f"{store.root}/_stream_offset"
-
-
-def _remember_offset(store: Store, offset: int) -> None:
-    spark = store.spark
-    try:
-        spark.read.parquet(_offset_path(store)).first()
-    except Exception:
-        spark.createDataFrame([(int(offset),)], "offset long").coalesce(1).write.parquet(_offset_path(store))
-
-
-def _stream_offset(store: Store) -> int:
-    return int(store.spark.read.parquet(_offset_path(store)).first()["offset"])
-
-
 def run_stream(spark: SparkSession, base_dir: str, landing_dir: str, store: Store,
                max_files: int | None = None) -> None:
     """Process every landed item available now, then stop."""
@@ -86,5 +65,5 @@ def run_stream(spark: SparkSession, base_dir: str, landing_dir: str, store: Stor
 
 def stream_result(spark: SparkSession, base_dir: str, store: Store) -> DataFrame:
     """The incremental-load result over every batch the stream published."""
-    batches = [e.batch_id for e in store.refresh().log() if e.action == "append"]
+    batches = [e.batch_id for e in store.refresh().log() if any(t.startswith("stream:") for t in e.tables)]
     return loading.load_result(store, batches, read_table(spark, base_dir, "brand_pages"))
