@@ -53,10 +53,9 @@ def or_default(c: Column | str, default: str = "") -> Column:
 
 def parse_count(c: Column | str) -> Column:
     """A count given as a JSON number or a decimal string, rounded half away from
-    zero to bigint; anything else (null, '1.2K', 'n/a') gives null."""
+    zero to bigint; anything else (null, ' 7 ', '1.2K', 'n/a') gives null."""
     c = col_(c)
-    text = F.trim(c)
-    number = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,18)"))
+    number = F.when(c.rlike(DECIMAL_TEXT), c.try_cast("decimal(38,18)"))
     return F.round(number, 0).try_cast("bigint")
 
 
@@ -74,7 +73,7 @@ def first_nonzero_count(*cols: Column | str) -> Column:
 def clean_likes(c: Column | str) -> Column:
     """Stored like counts to int: a plain decimal number (spaces around ignored)
     rounded half away from zero, anything else or null 0."""
-    return F.coalesce(parse_count(c).try_cast("int"), F.lit(0))
+    return F.coalesce(parse_count(F.trim(col_(c))).try_cast("int"), F.lit(0))
 
 
 def exact_bigint(c: Column | str) -> Column:
@@ -86,6 +85,12 @@ def exact_bigint(c: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
 
 
+def id_bigint(c: Column | str) -> Column:
+    """``exact_bigint`` for IDs, which have digits only and no sign."""
+    c = col_(c)
+    return F.when(~c.startswith("-"), exact_bigint(c))
+
+
 def strip_point_zero(c: Column | str) -> Column:
     """Drop one trailing '.0' (IDs that went through a spreadsheet number)."""
     return F.regexp_replace(col_(c), r"\.0$", "")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandpulse.functions.rules import RuleSet, classify, classify_campaign, classify_intent, ig_text
-from brandpulse.functions.scalars import (clean_likes, date_key, exact_bigint, local_ts,
+from brandpulse.functions.scalars import (clean_likes, date_key, id_bigint, local_ts,
                                           strip_point_zero)
 
 
@@ -65,7 +65,7 @@ def conform_posts(fb_posts: DataFrame, ig_posts: DataFrame) -> DataFrame:
     def shape(df: DataFrame, text: Column, shares: Column) -> DataFrame:
         return df.select(
             "platform", "page",
-            exact_bigint("post_id").alias("post_id"),
+            id_bigint("post_id").alias("post_id"),
             classify_campaign(text).alias("campaign_category"),
             date_key("posted_at").alias("date_key"),
             F.col("likes").cast("bigint").alias("likes"),
@@ -81,7 +81,7 @@ def conform_comments(fb_comments: DataFrame, ig_comments: DataFrame) -> DataFram
     """Valid staged comments of both platforms in the comment table's seven columns."""
     fb = filter_valid_comments(fb_comments, "comment_text", "comment_date").select(
         F.col("comment_id_treated").alias("comment_id"),
-        exact_bigint(strip_point_zero("post_id")).alias("post_id"),
+        id_bigint(strip_point_zero("post_id")).alias("post_id"),
         date_key("comment_date").alias("date_key"),
         F.lower("comment_author").alias("author_username"),
         classify_intent("comment_text").alias("customer_intent"),
@@ -89,7 +89,7 @@ def conform_comments(fb_comments: DataFrame, ig_comments: DataFrame) -> DataFram
         "platform")
     ig = filter_valid_comments(ig_comments, "comment_text", "comment_posted_at").select(
         F.col("comment_id").alias("comment_id"),
-        exact_bigint(strip_point_zero("post_id")).alias("post_id"),
+        id_bigint(strip_point_zero("post_id")).alias("post_id"),
         date_key("comment_posted_at").alias("date_key"),
         F.lower("author_username").alias("author_username"),
         classify_intent("comment_text").alias("customer_intent"),

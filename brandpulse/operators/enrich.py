@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from brandpulse.functions.rules import (classify_campaign_fb_ext, classify_campaign_ig_ext,
                                         classify_intent_ext, classify_post_type, ig_text)
-from brandpulse.functions.scalars import exact_bigint, local_ts
+from brandpulse.functions.scalars import exact_bigint, id_bigint, local_ts
 
 
 def enrich_fb_posts(df: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def enrich_fb_posts(df: DataFrame) -> DataFrame:
 def enrich_ig_posts(df: DataFrame) -> DataFrame:
     combined = F.upper(ig_text())
     return df.select(
-        "platform", "page", exact_bigint("post_id").alias("post_id"), "post_url", "short_code", "type",
+        "platform", "page", id_bigint("post_id").alias("post_id"), "post_url", "short_code", "type",
         "caption", "hashtags", "mentions", local_ts("posted_at").alias("posted_at"), "likes",
         "comments_count", "owner_name", "owner_username", "owner_id", "image_count", "first_image_url",
         "comments_disabled", "child_posts_count", "first_comment", local_ts("scraped_at").alias("scraped_at"),
@@ -39,7 +39,7 @@ def enrich_fb_comments(df: DataFrame) -> DataFrame:
 
 def enrich_ig_comments(df: DataFrame) -> DataFrame:
     return df.select(
-        "platform", "page", exact_bigint("post_id").alias("post_id"), "post_url",
+        "platform", "page", id_bigint("post_id").alias("post_id"), "post_url",
         exact_bigint(F.translate("comment_id", "'", "")).alias("comment_id"), "comment_text",
         "author_username", "author_id", "author_profile_pic_url", "is_verified", "is_private",
         "comment_likes", "replies_count", local_ts("comment_posted_at").alias("comment_posted_at"),

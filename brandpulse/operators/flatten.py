@@ -260,7 +260,7 @@ def payload_field_census(kind_items: dict[str, DataFrame]) -> DataFrame:
         parts.append(star.select(F.lit(kind).alias("kind"), F.lit("*").alias("field"), "items", "non_null"))
         if kind == "ig_post":
             n = F.coalesce(F.size(j("latestComments")), F.lit(0))
-            emb = ok.agg(F.count_if(n > 0).alias("items"), F.sum(n).cast("bigint").alias("non_null"))
+            emb = ok.agg(F.count_if(n > 0).alias("items"), F.coalesce(F.sum(n), F.lit(0)).alias("non_null"))
             parts.append(emb.select(F.lit(kind).alias("kind"), F.lit("latestComments[]").alias("field"),
                                     "items", "non_null"))
     out = parts[0]

@@ -20,10 +20,10 @@ CAMPAIGN_INTENT_COUNTS = (
 
 
 def avg_per_post(total: Column, posts: Column) -> Column:
-    """``ROUND(total * 1.0 / posts, 0)`` as int, halves away from zero; null
+    """``total / posts`` rounded once to int, halves away from zero; null
     measures still count as posts."""
-    q = total.cast("decimal(38,6)") / posts.cast("decimal(20,0)")
-    return F.round(q, 0).try_cast("int")
+    size = F.call_function("div", F.abs(total) * 2 + posts, posts * 2)
+    return F.when(total < 0, -size).otherwise(size).try_cast("int")
 
 
 def top_brands(fact: DataFrame, brands: DataFrame, k: int = 3) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB SQL for the checks, enrichment, dedupe and load-summary jobs."""
 
 from brandpulse.plans.warehouse_sql import (CAMPAIGN_FB_EXT_CASE, CAMPAIGN_IG_EXT_CASE, IG_TEXT, INTENT_EXT_CASE,
-                                            exact_bigint, local_ts, with_star)
+                                            exact_bigint, id_bigint, local_ts, with_star)
 
 _NOT_NULL = (("dim_date", "date_key"), ("dim_brand", "brand_id"), ("dim_campaign", "campaign_id"),
              ("fact_posts", "post_id"), ("fact_posts", "brand_id"), ("fact_posts", "campaign_id"),
@@ -95,7 +95,7 @@ SELECT platform, page, post_url, post_id, {local_ts('posted_at')} AS posted_at,
 FROM staged_fb_posts"""
 
 ENRICH_IG_POSTS_SQL = f"""
-SELECT platform, page, {exact_bigint('post_id')} AS post_id, post_url, short_code, type, caption, hashtags, mentions,
+SELECT platform, page, {id_bigint('post_id')} AS post_id, post_url, short_code, type, caption, hashtags, mentions,
        {local_ts('posted_at')} AS posted_at, likes, comments_count, owner_name, owner_username, owner_id, image_count,
        first_image_url, comments_disabled, child_posts_count, first_comment, {local_ts('scraped_at')} AS scraped_at,
        upper({IG_TEXT}) AS combined_text, {CAMPAIGN_IG_EXT_CASE.format(t=IG_TEXT)} AS campaign_category
@@ -108,7 +108,7 @@ SELECT platform, page, post_id, comment_id_treated, comment_author, {local_ts('c
 FROM staged_fb_comments"""
 
 ENRICH_IG_COMMENTS_SQL = f"""
-SELECT platform, page, {exact_bigint('post_id')} AS post_id, post_url,
+SELECT platform, page, {id_bigint('post_id')} AS post_id, post_url,
        {exact_bigint("replace(comment_id, '''', '')")} AS comment_id, comment_text, author_username, author_id,
        author_profile_pic_url, is_verified, is_private, comment_likes, replies_count,
        {local_ts('comment_posted_at')} AS comment_posted_at, {local_ts('scraped_at')} AS scraped_at,

@@ -84,6 +84,10 @@ def exact_bigint(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END)"
 
 
+def id_bigint(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS BIGINT) END)"
+
+
 def date_key(c: str) -> str:
     d = f"(CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END)"
     return f"CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INTEGER)"
@@ -101,12 +105,12 @@ def clean_likes(c: str) -> str:
 
 STAR = f"""
 conformed AS (
-  SELECT platform, page, {exact_bigint('post_id')} AS post_id,
+  SELECT platform, page, {id_bigint('post_id')} AS post_id,
          {CAMPAIGN_CASE.format(t='post_text')} AS campaign_category,
          {date_key('posted_at')} AS date_key, likes, shares, comments_count
   FROM staged_fb_posts
   UNION ALL
-  SELECT platform, page, {exact_bigint('post_id')},
+  SELECT platform, page, {id_bigint('post_id')},
          {CAMPAIGN_CASE.format(t=IG_TEXT)}, {date_key('posted_at')}, likes, 0, comments_count
   FROM staged_ig_posts),
 dim_brand AS (
@@ -121,14 +125,14 @@ fact_posts AS (
   FROM conformed c JOIN dim_brand b ON c.page = b.brand_name
   JOIN dim_campaign k ON c.campaign_category = k.campaign_category),
 dim_comments AS (
-  SELECT comment_id_treated AS comment_id, {exact_bigint("regexp_replace(post_id, '\\.0$', '')")} AS post_id,
+  SELECT comment_id_treated AS comment_id, {id_bigint("regexp_replace(post_id, '\\.0$', '')")} AS post_id,
          {date_key('comment_date')} AS date_key, lower(comment_author) AS author_username,
          {INTENT_CASE.format(t='comment_text')} AS customer_intent, {clean_likes('comment_likes')} AS comment_likes,
          platform
   FROM staged_fb_comments
   WHERE comment_text IS NOT NULL AND comment_text <> '' AND comment_date IS NOT NULL
   UNION ALL
-  SELECT comment_id, {exact_bigint("regexp_replace(post_id, '\\.0$', '')")}, {date_key('comment_posted_at')},
+  SELECT comment_id, {id_bigint("regexp_replace(post_id, '\\.0$', '')")}, {date_key('comment_posted_at')},
          lower(author_username), {INTENT_CASE.format(t='comment_text')},
          coalesce(TRY_CAST(comment_likes AS INTEGER), 0), platform
   FROM staged_ig_comments
@@ -289,12 +293,12 @@ SELECT author_username, count(*) AS comments, count(DISTINCT post_id) AS posts,
 FROM c GROUP BY author_username""")
 
 CONFORM_POSTS_SQL = f"""
-SELECT platform, page, {exact_bigint('post_id')} AS post_id, {CAMPAIGN_CASE.format(t='post_text')} AS campaign_category,
+SELECT platform, page, {id_bigint('post_id')} AS post_id, {CAMPAIGN_CASE.format(t='post_text')} AS campaign_category,
        {date_key('posted_at')} AS date_key, likes, shares, comments_count, {local_ts('posted_at')} AS posted_at,
        {local_ts('scraped_at')} AS scraped_at
 FROM staged_fb_posts
 UNION ALL
-SELECT platform, page, {exact_bigint('post_id')}, {CAMPAIGN_CASE.format(t=IG_TEXT)}, {date_key('posted_at')}, likes,
+SELECT platform, page, {id_bigint('post_id')}, {CAMPAIGN_CASE.format(t=IG_TEXT)}, {date_key('posted_at')}, likes,
        0, comments_count, {local_ts('posted_at')}, {local_ts('scraped_at')}
 FROM staged_ig_posts"""
 

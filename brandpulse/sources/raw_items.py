@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from brandpulse.sources.tables import read_table
 
 S = T.StringType()
-CORRUPT = "_corrupt_record"
 
 
 def _fields(*names: str) -> list[T.StructField]:
@@ -53,26 +52,41 @@ KINDS = {
 }
 
 
-def parse_item(item: Column, schema: T.StructType) -> Column:
-    """``from_json`` with a corrupt-record field added to the declared schema."""
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, S)])
-    return F.from_json(item, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+def is_complete_object(item: Column) -> Column:
+    """Whether the item's text is exactly one JSON object.
 
+    ``from_json`` stops at the end of the first value and ignores what follows. Inside an
+    array with one more element, anything after the object either breaks the array or
+    changes its length.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), item, F.lit(",0]")), "array<string>")
+    return F.coalesce(item.rlike(r"^[ \t\r\n]*\{") & (F.size(wrapped) == 2), F.lit(False))
 
-def is_object_text(item: Column) -> Column:
-    """The trimmed text starts with '{' and ends with '}'."""
-    t = F.trim(item)
-    return t.startswith("{") & t.endswith("}")
+
+def _loose(dtype: T.DataType) -> T.DataType:
+    """``dtype`` with each field as text, so that no value can fail the row."""
+    return T.StructType([T.StructField(f.name, S) for f in dtype.fields]) if isinstance(dtype, T.StructType) else S
+
+
+def parse_loosely(text: Column, dtype: T.DataType) -> Column:
+    """JSON text as ``dtype``, where a list or an object that is something else becomes null
+    by itself and leaves the values around it as they are."""
+    if isinstance(dtype, T.ArrayType):
+        elements = F.from_json(text, T.ArrayType(S))
+        return elements if dtype.elementType == S else F.transform(
+            elements, lambda e: parse_loosely(e, dtype.elementType))
+    if isinstance(dtype, T.StructType):
+        whole = F.from_json(text, _loose(dtype))
+        if all(f.dataType == S for f in dtype.fields):
+            return whole
+        return F.struct(*[parse_loosely(whole[f.name], f.dataType).alias(f.name) for f in dtype.fields])
+    return text
 
 
 def with_parsed(items: DataFrame, schema: T.StructType, item_col: str = "item") -> DataFrame:
-    """Adds ``j`` (the parsed struct, null when unparsable) and ``parsed``."""
-    j = parse_item(F.col(item_col), schema)
-    out = items.withColumn("_j", j)
-    ok = (F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & is_object_text(F.col(item_col)))
-    return (out.withColumn("parsed", F.coalesce(ok, F.lit(False)))
-               .withColumn("j", F.when(F.col("parsed"), F.col("_j").dropFields(CORRUPT)))
-               .drop("_j"))
+    """Adds ``parsed`` and ``j``, the item's fields. Only parsed items have meaningful fields."""
+    return (items.withColumn("parsed", is_complete_object(F.col(item_col)))
+            .withColumn("j", parse_loosely(F.col(item_col), schema)))
 
 
 def parsed_items(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
@@ -87,19 +101,6 @@ def all_items(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     return with_parsed(read_table(spark, base_dir, table), schema)
 
 
-def item_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per landed item of the three kinds: whether it parses."""
-    parts = []
-    for kind, (table, _schema) in KINDS.items():
-        df = all_items(spark, base_dir, kind)
-        parts.append(df.select(F.lit(kind).alias("kind"), "fetch_id", "feed_pos", "page",
-                               "fetched_at", "parsed"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def land_items(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Write, per kind, the typed item table and the reject table of items that
     do not parse (with their raw text). Returns the written paths."""

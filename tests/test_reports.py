@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from brandpulse.operators import reports, star
 
 FACT = "post_id long, brand_id int, campaign_id int, date_key int, likes long, shares long, comments_count long, platform string"
@@ -17,6 +19,13 @@ def test_avg_likes_per_post(spark):
     assert got == {"A": 3, "B": 5}
 
 
+def test_average_is_rounded_once(spark):
+    rows = [(7_499_999, 3_000_000, 2), (5, 2, 3), (-5, 2, -3), (0, 4, 0), (None, 4, None)]
+    df = spark.createDataFrame(rows, "total long, posts long, want int")
+    got = df.select("want", reports.avg_per_post(F.col("total"), F.col("posts")).alias("got")).collect()
+    assert all(r.got == r.want for r in got)
+
+
 def test_campaign_fan_out(spark):
     fact = spark.createDataFrame([(1, 1, 1, 20260101, 10, 0, 1, "Facebook"), (2, 1, 1, 20260101, 5, 0, 1, "Facebook")],
                                  FACT)

@@ -14,13 +14,13 @@ def one(spark, expr, value, schema="v string"):
 
 
 def test_counts(spark):
-    cases = {"12": 12, "3.0": 3, "2.5": 3, "-2.5": -3, " 7 ": 7, "n/a": 0, "": 0, "1.2K": 0, None: 0, "-1": -1}
+    cases = {"12": 12, "3.0": 3, "2.5": 3, "-2.5": -3, " 7 ": 0, "n/a": 0, "": 0, "1.2K": 0, None: 0, "-1": -1}
     for v, want in cases.items():
         assert one(spark, s.count_or_zero("v"), v) == want, v
 
 
 def test_clean_likes(spark):
-    for v, want in {"12": 12, "n/a": 0, None: 0, "3.0": 3, "99999999999": 0}.items():
+    for v, want in {"12": 12, " 7 ": 7, "n/a": 0, None: 0, "3.0": 3, "99999999999": 0}.items():
         assert one(spark, s.clean_likes("v"), v) == want, v
 
 
