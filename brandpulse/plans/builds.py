@@ -75,6 +75,22 @@ def infer_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return union_all([q.infer_column_types(name, df) for name, df in staged.items()])
 
 
+def typed_staged_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the staged tables with their text columns cast to the inferred types, and
+    report each written column's type, filled rows and distinct values."""
+    root = new_run_dir(spark, "typed_staged_tables")
+    reports = []
+    for name, df in _staged_dict(staged_tables(spark, base_dir)).items():
+        inferred = {r.column_name: r.inferred_type for r in q.infer_column_types(name, df).collect()}
+        q.apply_inferred_types(df, inferred).write.parquet(f"{root}/{name}")
+        written = spark.read.parquet(f"{root}/{name}")
+        types = F.create_map(*[F.lit(v) for pair in written.dtypes for v in pair])
+        reports.append(q.profile_columns(name, written).select(
+            "table_name", "column_name", types[F.col("column_name")].alias("column_type"),
+            F.col("rows").alias("row_count"), (F.col("rows") - F.col("nulls")).alias("filled"), "distinct_values"))
+    return union_all(reports)
+
+
 def enriched(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     staged = _staged_dict(staged_tables(spark, base_dir))
     return {name: fn(staged[table]) for name, (table, fn) in en.ENRICHERS.items()}

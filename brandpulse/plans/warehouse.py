@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from brandpulse.functions import rules
 from brandpulse.functions.scalars import clean_likes, date_key, local_ts
-from brandpulse.operators import conform, reports, star
+from brandpulse.operators import conform, engagement, reports, star
 from brandpulse.plans.common import staged_tables, star_from, union_all
 
 
@@ -169,3 +169,20 @@ def brand_intent_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def commenter_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     st = star_from(spark, base_dir)
     return reports.commenter_activity(st.fact_by_brand, st.dim_comments)
+
+
+def brand_reply_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often brands answer complaints and inquiries, by month."""
+    st = star_from(spark, base_dir)
+    return engagement.brand_reply_rate(st.fact_by_brand, st.dim_brand, st.dim_comments)
+
+
+def share_of_voice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each brand's monthly share of all brands' posts, likes and comments."""
+    st = star_from(spark, base_dir)
+    return engagement.share_of_voice(st.fact_by_brand, st.dim_brand, st.dim_date)
+
+
+def hashtag_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which hashtags the brands use, and the likes their posts draw."""
+    return engagement.hashtag_performance(staged_tables(spark, base_dir).ig_posts)
