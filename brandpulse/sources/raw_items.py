@@ -76,7 +76,8 @@ def parse_loosely(text: Column, dtype: T.DataType) -> Column:
         return elements if dtype.elementType == S else F.transform(
             elements, lambda e: parse_loosely(e, dtype.elementType))
     if isinstance(dtype, T.StructType):
-        whole = F.from_json(text, _loose(dtype))
+        # With an option set, Catalyst keeps one parse for all fields instead of one for each.
+        whole = F.from_json(text, _loose(dtype), {"mode": "PERMISSIVE"})
         if all(f.dataType == S for f in dtype.fields):
             return whole
         return F.struct(*[parse_loosely(whole[f.name], f.dataType).alias(f.name) for f in dtype.fields])
