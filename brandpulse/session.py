@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library relies on: UTC wall clock for the
 # timestamp formats of the staged tables, adaptive execution for runtime
@@ -71,3 +71,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a writing job, under the shared root."""
     return f"{checkpoint_root(spark)}/brandpulse/{job}/{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written to a fresh folder and read again: like a checkpoint, but compressed and read by column."""
+    path = new_run_dir(rows.sparkSession, job)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from brandpulse.llm import backoff
 from brandpulse.llm.backoff import score_documents
 from brandpulse.llm.decontaminate import drop_contaminated, find_contamination
 from brandpulse.llm.fixity import audit_replicas
@@ -107,9 +108,13 @@ def test_plans_use_every_piece_once(seed):
     assert (used == histogram).all()
 
 
-def test_backoff_scores_match_direct_counts(spark):
+@pytest.mark.parametrize("share", [backoff.FREQUENT, 0.01, 0.1])
+def test_backoff_scores_match_direct_counts(spark, monkeypatch, share):
+    """Which words and pairs count as frequent changes no score."""
+    monkeypatch.setattr(backoff, "FREQUENT", share)
     draw = random.Random(6)
     texts = [None, "", "one", "One two"] + [" ".join(draw.choice("abcdefgh") for _ in range(draw.randrange(40))) for _ in range(60)]
+    texts += [" ".join(f"w{int(draw.paretovariate(0.5)) % 500}" for _ in range(30)) for _ in range(30)] + ["rare pair", "a rare pair b"]
     split = [(text or "").lower().split() for text in texts]
     words = Counter(word for own in split for word in own)
     pairs = Counter(pair for own in split for pair in zip(own, own[1:], strict=False))
