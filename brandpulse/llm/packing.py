@@ -4,6 +4,9 @@ Only the histogram of piece lengths matters for the plan, and it has no more ent
 sequence has tokens. Patterns of up to three lengths that fill a sequence exactly get repeat
 counts by non-negative least squares, so that together they use up the histogram. The counts are
 rounded, and the pieces left over are packed longest first where they fit best.
+
+Each task numbers its pieces of a length as it cuts them. With the number of such pieces in the tasks
+before it, that gives a piece its place, so tokens are written once and never shuffled.
 """
 
 from __future__ import annotations
@@ -14,19 +17,17 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandpulse.session import checkpoint_root
+from brandpulse.session import stored
 
 #: Distinct parts of texts whose tokens a worker remembers.
 REMEMBERED = 1_500_000
-#: Pieces that are numbered in one task at a time.
-NUMBERED = 200_000
 
 
 class PieceTokenizer:
@@ -75,25 +76,33 @@ def _tokenizer(definition) -> PieceTokenizer:
     return _tokenizers[key]
 
 
+#: Columns of a piece besides the document's id.
+PIECE = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+#: Which task cut a piece, and how many pieces of the same length that task had cut before.
+ORIGIN = {"task": pa.int32(), "nth": pa.int64()}
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], definition, capacity: int, end: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer, last = _tokenizer(definition), np.array([end], "<u4").tobytes()
+    task, cut = TaskContext.get().partitionId(), [0] * (capacity + 1)
     for batch in batches:
-        rows = iter(enumerate(batch["text"].to_pylist()))
-        columns: dict[str, list] = defaultdict(list)
-        while some := list(islice(rows, 256)):
-            for (row, _), ids in zip(some, tokenizer.encode([text for _, text in some]), strict=True):
+        texts = batch["text"].to_pylist()
+        for first in range(0, len(texts), 256):
+            columns: dict[str, list] = {name: [] for name in ("row", *PIECE, *ORIGIN)}
+            for row, ids in enumerate(tokenizer.encode(texts[first:first + 256]), first):
                 ids += last
                 count = len(ids) // 4
                 begins = [0, *range(count % capacity or capacity, count, capacity)]
                 for piece, (start, stop) in enumerate(zip(begins, [*begins[1:], count], strict=True)):
-                    for name, value in (("row", row), ("piece", piece), ("start", start), ("length", stop - start),
-                                        ("ids_crc32", zlib.crc32(ids[4 * start:4 * stop]))):
-                        columns[name].append(value)
-        ids = batch["id"].take(pa.array(columns.pop("row"), pa.int64()))
-        yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(columns["piece"], pa.int32()), *[pa.array(columns[c], pa.int64()) for c in ("start", "length", "ids_crc32")]],
-            ["id", "piece", "start", "length", "ids_crc32"])
+                    length = stop - start
+                    for column, value in zip(columns.values(), (row, piece, start, length, ids[4 * start:4 * stop], task, cut[length]),
+                                             strict=True):
+                        column.append(value)
+                    cut[length] += 1
+            ids = batch["id"].take(pa.array(columns["row"], pa.int64()))
+            types = PIECE | ORIGIN
+            yield pa.RecordBatch.from_arrays([ids, *[pa.array(columns[name], kind) for name, kind in types.items()]], ["id", *types])
 
 
 def exact_patterns(lengths: list[int], capacity: int) -> np.ndarray:
@@ -185,9 +194,10 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, tuple[np.ndarr
     return {length: tuple(np.array(column) for column in zip(*own, strict=True)) for length, own in runs.items()}
 
 
-def _placed(batches: Iterator[pa.RecordBatch], places) -> Iterator[pa.RecordBatch]:
+def _placed(batches: Iterator[pa.RecordBatch], places, before) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lengths, numbers = batch["length"].to_numpy(), batch["number"].to_numpy()
+        lengths = batch["length"].to_numpy()
+        numbers = before.value[batch["task"].to_numpy(), lengths] + batch["nth"].to_numpy()
         sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
         order = np.argsort(lengths, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else []:
@@ -195,8 +205,7 @@ def _placed(batches: Iterator[pa.RecordBatch], places) -> Iterator[pa.RecordBatc
             run = np.searchsorted(first, numbers[own], side="right") - 1
             sequence[own], offset[own] = sequences[run] + numbers[own] - first[run], offsets[run]
         yield pa.RecordBatch.from_arrays(
-            [*[batch[c] for c in ("id", "piece", "start", "length", "ids_crc32")], sequence, offset],
-            ["id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+            [batch["id"], *[batch[c] for c in PIECE], sequence, offset], ["id", *PIECE, "sequence_id", "offset"])
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_token: int = 2, id_col: str = "doc_id",
@@ -205,28 +214,19 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_to
 
     ``tokenizer`` is the definition (JSON) of a byte-level BPE tokeniser; ``end_token`` closes each document.
     Only longer documents are cut, and only their first piece may be shorter than a sequence. One row
-    per piece: id, ``piece`` (from 0), ``start`` and ``length`` in tokens, ``ids_crc32`` of its ids as
-    little-endian 32-bit numbers, ``sequence_id`` and ``offset`` there. Null texts are empty; repeated rows are packed each time.
+    per piece: id, ``piece`` (from 0), ``start`` and ``length`` in tokens, ``ids``, its tokens as
+    little-endian unsigned 32-bit numbers, ``sequence_id`` and ``offset`` there. Null texts are empty; repeated rows are packed each time.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     definition = spark.sparkContext.broadcast(tokenizer)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
-    pieces = (texts.mapInArrow(lambda batches: _pieces(batches, definition, capacity, end_token), schema)
-              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    # Pieces of a length are numbered in groups of bounded size, each after the groups before it.
-    groups = 1 + pieces.count() // NUMBERED
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
-    sizes = grouped.groupBy("length", "group").count()
-    histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in sizes.groupBy("length").agg(F.sum("count")).collect():
-        histogram[length] = count
-    places = spark.sparkContext.broadcast(_places(plan_sequences(histogram)))
-    before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    first = sizes.select("length", "group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    number = F.row_number().over(Window.partitionBy("length", "group").orderBy("row")) - 1
-    numbered = grouped.withColumn("number", number).join(first, ["length", "group"]).select(
-        *pieces.columns[:-1], (F.col("first") + F.col("number")).alias("number"))
-    placed = numbered.mapInArrow(lambda batches: _placed(batches, places), schema + ", sequence_id long, offset long")
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
+    pieces = stored(texts.mapInArrow(lambda batches: _pieces(batches, definition, capacity, end_token), schema + ", task int, nth long"),
+                    "pieces")
+    sizes = pieces.groupBy("task", "length").count().toPandas()
+    counts = np.zeros((int(sizes["task"].max()) + 1 if len(sizes) else 1, capacity + 1), np.int64)
+    counts[sizes["task"].to_numpy(int), sizes["length"].to_numpy(int)] = sizes["count"]
+    before = spark.sparkContext.broadcast(np.cumsum(counts, axis=0) - counts)
+    places = spark.sparkContext.broadcast(_places(plan_sequences(counts.sum(axis=0))))
+    placed = pieces.mapInArrow(lambda batches: _placed(batches, places, before), schema + ", sequence_id long, offset long")
     return placed.withColumnRenamed("id", id_col)

@@ -84,8 +84,9 @@ def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents' tokens in sequences of 1,024."""
-    return pack_documents(read_table(spark, base_dir, "documents"), read_tokenizer())
+    """Where all documents' tokens stand in sequences of 1,024, with a checksum of each piece."""
+    return pack_documents(read_table(spark, base_dir, "documents"), read_tokenizer()).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ import math
 import os
 import random
 import re
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -82,7 +81,7 @@ def test_packing_is_a_round_trip(spark):
         for piece in range(len(pieces[i])):
             r = pieces[i][piece]
             part = np.array(ids[start:start + r.length], "<u4").tobytes()
-            assert (r.start, r.ids_crc32) == (start, zlib.crc32(part)) and (piece == 0 or r.length == 64)
+            assert (r.start, bytes(r.ids)) == (start, part) and (piece == 0 or r.length == 64)
             start += r.length
         assert start == len(ids)
     for own in sequences.values():
