@@ -4,6 +4,10 @@ A text is cut into windows of fixed length. Filters of several widths slide over
 window's bytes, each keeps its highest response, and a softmax over the languages
 follows. A document's probabilities are the mean over all its windows. The network
 is trained in numpy on a bounded sample of labelled texts.
+
+The network can only choose among the languages it was taught, and is often sure of a choice for a text in
+none of them. So the letter sequences of each language are counted as well, and a text whose sequences are
+much stranger to its language than those of practically all labelled texts is not in that language.
 """
 
 from __future__ import annotations
@@ -22,6 +26,55 @@ FILTERS = 8
 UNDETERMINED = "und"
 #: Windows that pass through the network at a time, so that the responses stay in the processor's cache.
 CHUNK = 64
+#: Hashed sequences of three bytes that are counted for each language.
+SEQUENCES = 1 << 16
+#: Blanks every ASCII character that is not a lower-case letter.
+LETTERS = bytes(c if c > 127 or chr(c).islower() else 32 for c in range(256))
+#: Letters that a text needs before its sequences weigh more than the language's average.
+PRIOR = 50
+#: Share of the labelled texts that count as strange. Others must be twice as far from the usual to be in no taught language.
+STRANGE = 0.001
+
+
+def sequences_of(text: bytes) -> np.ndarray:
+    """The hashed sequence around each letter."""
+    codes = np.frombuffer(b" " + text.translate(LETTERS) + b" ", np.uint8).astype(np.uint32)
+    whole = (codes[:-2] << 16) | (codes[1:-1] << 8) | codes[2:]
+    return (whole[codes[1:-1] != 32] * np.uint32(2654435761)) >> 16
+
+
+@dataclass
+class LetterHabits:
+    """``logs``: by language, the log share of each sequence; ``usual``: its average in that language's own texts."""
+
+    logs: np.ndarray
+    usual: np.ndarray
+    least: float = 0.0
+
+    def familiarity(self, text: bytes, language: int) -> float:
+        """How usual the text's sequences are in the language; from 0, it may be in that language."""
+        own = self.logs[language].take(sequences_of(text))
+        return float((own - self.usual[language]).sum() / (len(own) + PRIOR)) - self.least
+
+
+def count_habits(texts: list[bytes], labels: np.ndarray, languages: int) -> LetterHabits:
+    counts = np.zeros((languages, SEQUENCES))
+    for text, label in zip(texts, labels.tolist(), strict=True):
+        counts[label] += np.bincount(sequences_of(text), minlength=SEQUENCES)
+    logs = np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True))
+    return LetterHabits(logs.astype(np.float32), (counts * logs).sum(axis=1) / np.maximum(1, counts.sum(axis=1)))
+
+
+def learn_habits(texts: list[bytes], labels: list[str]) -> LetterHabits:
+    """Count all texts. The limit comes from each half of them, judged by the habits of the other half."""
+    languages, targets = np.unique(np.array(labels, dtype=str), return_inverse=True)
+    found = []
+    for half in (0, 1):
+        habits = count_habits(texts[half::2], targets[half::2], len(languages))
+        found += [habits.familiarity(text, label) for text, label in zip(texts[1 - half::2], targets[1 - half::2].tolist(), strict=True)]
+    habits = count_habits(texts, targets, len(languages))
+    habits.least = 2 * float(np.quantile(found, STRANGE, method="lower"))
+    return habits
 
 
 @dataclass
@@ -33,6 +86,7 @@ class ByteNetwork:
     bias: np.ndarray
     weights: np.ndarray
     shift: np.ndarray
+    habits: LetterHabits | None = None
 
     def slide(self, windows: np.ndarray) -> Iterator[np.ndarray]:
         """By width, every filter's response at every place of each window."""
@@ -137,12 +191,17 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col("__text").rlike(r"\p{L}"))
     rows = sample_by_label(texts, lang_col, per_language, id_col).select(lang_col, "__text").collect()
     rows.sort(key=tuple)
-    return train([row[1].encode() for row in rows], [row[0] for row in rows]) if rows else None
+    if not rows:
+        return None
+    samples, labels = [row[1].encode() for row in rows], [row[0] for row in rows]
+    model = train(samples, labels)
+    model.habits = learn_habits(samples, labels)
+    return model
 
 
 def _predicted(batches: Iterator[pa.RecordBatch], model: ByteNetwork) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        languages, scores = [], []
+        languages, scores, familiar = [], [], []
         texts = batch["text"].to_pylist()
         known = [text for text in texts if text is not None]
         if known:
@@ -153,12 +212,15 @@ def _predicted(batches: Iterator[pa.RecordBatch], model: ByteNetwork) -> Iterato
             mean = None if text is None else next(means)
             languages.append(UNDETERMINED if mean is None else model.languages[mean.argmax()])
             scores.append(0.0 if mean is None else min(1.0, float(mean.max())))
-        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                                         ["row", "lang_pred", "score"])
+            familiar.append(mean is not None and (model.habits is None or model.habits.familiarity(text, int(mean.argmax())) >= 0))
+        yield pa.RecordBatch.from_arrays(
+            [batch["row"], pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(familiar, pa.bool_())],
+            ["row", "lang_pred", "score", "familiar"])
 
 
 def identify_languages(docs: DataFrame, model: ByteNetwork | None, text_col: str = "text") -> DataFrame:
-    """``row`` (the whole input row), ``lang_pred`` and ``score``, the network's probability for it.
+    """``row`` (the whole input row), ``lang_pred``, ``score``, the network's probability for it, and
+    ``familiar``: false if the text is written unlike the labelled texts of that language.
 
     Texts that are null or have no letter, and all texts if there is no model, get ``und`` and 0.
     Case does not matter. Only the text is read to predict.
@@ -166,12 +228,16 @@ def identify_languages(docs: DataFrame, model: ByteNetwork | None, text_col: str
     text = F.when(F.col(text_col).rlike(r"\p{L}"), F.encode(F.lower(text_col), "UTF-8"))
     rows = docs.select(F.struct("*").alias("row"), text.alias("text"))
     if model is None:
-        return rows.select("row", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    schema = rows.select("row").schema.add("lang_pred", "string").add("score", "double")
+        return rows.select("row", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("familiar"))
+    schema = rows.select("row").schema.add("lang_pred", "string").add("score", "double").add("familiar", "boolean")
     return rows.mapInArrow(lambda batches: _predicted(batches, model), schema)
 
 
-def keep_identified(docs: DataFrame, model: ByteNetwork | None, text_col: str = "text", least: float = 0.0) -> DataFrame:
-    """``docs`` without texts that have no language or whose score is below ``least``."""
+def keep_identified(docs: DataFrame, model: ByteNetwork | None, text_col: str = "text", least: float = 0.0,
+                    taught_only: bool = False) -> DataFrame:
+    """``docs`` without texts that have no language or whose score is below ``least``; with ``taught_only``
+    also without texts in languages that the model was not taught, and letters in no language."""
     found = identify_languages(docs, model, text_col)
+    if taught_only:
+        found = found.where("familiar")
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("row.*")

@@ -20,7 +20,7 @@ from brandpulse.sources.tables import read_table
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in a language that the labelled documents teach."""
-    return keep_identified(docs, learn_languages(docs))
+    return keep_identified(docs, learn_languages(docs), taught_only=True)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,6 +31,20 @@ def test_languages_of_held_out_texts(spark):
     assert identify_languages(docs, None).where("lang_pred = 'und'").count() == docs.count()
 
 
+def test_texts_in_untaught_languages_go(spark):
+    draw = random.Random(3)
+    taught = [(i, sentence(draw, language), language) for i, language in enumerate(draw.choices(list(SYLLABLES), k=400))]
+    # Made-up texts: one in another script, one in the same letters, and letter junk.
+    others = ["все люди рождаются свободными и равными в своем достоинстве и правах " * 3,
+              "wszyscy ludzie maja takie same prawa oraz godnosc bez wzgledu na pochodzenie " * 3,
+              "".join(draw.choice("qzxkvjwpfg ") for _ in range(300))]
+    schema = "doc_id long, text string, lang string"
+    model = learn_languages(spark.createDataFrame(taught[:200], schema))
+    docs = spark.createDataFrame(taught[200:] + [(1000 + i, text, None) for i, text in enumerate(others)], schema)
+    kept = {r.doc_id for r in keep_identified(docs, model, taught_only=True).collect()}
+    assert len(kept) >= 198 and max(kept) < 1000
+
+
 def test_toxicity_of_held_out_and_stretched_insults(spark):
     draw = random.Random(2)
     insults = ["blockhead", "nitwit", "scoundrel"]  # mild words that stand for insults in this test
