@@ -8,6 +8,8 @@ lines counts as a text of its own, so a notice inside a longer document is found
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,11 +119,78 @@ PERFORMANCE OF THIS SOFTWARE.
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
 }
 
+#: Longer licences are kept as files, named by licence.
+for _file in sorted((files("brandpulse.llm") / "license_texts").iterdir(), key=lambda file: file.name):
+    if _file.name.endswith(".txt"):
+        TEXTS[_file.name.removesuffix(".txt")] = _file.read_text(encoding="utf-8")
+
+#: Where a licence's terms end; what follows tells how to apply it, and copies often leave it out.
+ENDS = ["END OF TERMS AND CONDITIONS"]
+
+_APACHE_HEADER = """
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+
+_MPL_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+
+#: The notices that licences ask to put at the head of a file.
+HEADERS = {"Apache-2.0": [_APACHE_HEADER], "MPL-2.0": [_MPL_HEADER]}
+
+#: Licences of the GNU project: name and version.
+_GNU = {
+    "GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3"),
+}
+for _id, (_kind, _version) in _GNU.items():
+    HEADERS[_id] = [
+        f"""
+This {work} is free software: you can redistribute it and/or modify it under the terms of the
+GNU {_kind} Public License as published by the Free Software Foundation, {which}.
+
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {_kind} Public License
+for more details.
+
+You should have received a copy of the GNU {_kind} Public License along with this {work}. {where}
+"""
+        for work in ("program", "library", "software", "file")
+        for which in (f"either version {_version} of the License, or (at your option) any later version",
+                      f"version {_version} of the License", f"version {_version}")
+        for where in ("If not, see <https://www.gnu.org/licenses/>.",
+                      "if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.")]
+
+
+def wordings(name: str) -> list[str]:
+    """A licence's whole text with and without its name and closing advice, its headers, their first paragraphs, and SPDX lines."""
+    texts = [TEXTS[name]] if name in TEXTS else []
+    for end in ENDS:
+        texts += [text[:text.index(end) + size] for text in texts[:1] if end in text for size in (0, len(end))]
+    texts += [f"{NAMES[name][0]}\n{text}" for text in texts]
+    for header in HEADERS.get(name, []):
+        texts += [header, header.strip().split("\n\n")[0]]
+    return texts + [f"SPDX-License-Identifier: {name}{suffix}" for suffix in ("", "-only", "-or-later")]
+
+
 #: Spellings that mean the same, applied in this order to lower-case text without punctuation.
 EQUIVALENT = [
     ("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
     ("non infringement", "noninfringement"), ("share alike", "sharealike"), ("no derivatives", "noderivatives"),
     ("copyright owner", "copyright holder"), (" the ", " "), (" version ", " "), (" v ", " "),
+    (" https ", " http "),
 ]
 
 
@@ -142,10 +211,9 @@ def canonical(part: Column) -> Column:
 def known_licenses(spark: SparkSession, extra: dict[str, list[str]] | None = None) -> DataFrame:
     """``license_id``, ``digest`` and ``length`` of each known text's canonical form.
 
-    The table is as large as the lists above, a few hundred rows. ``extra`` adds
+    The table is as large as the lists above, about a thousand rows. ``extra`` adds
     texts by licence."""
-    rows = [(name, text) for name, text in TEXTS.items()]
-    rows += [(name, f"{license_name}\n{TEXTS[name]}") for name in TEXTS for license_name in NAMES[name][:1]]
+    rows = [(name, text) for name in NAMES for text in wordings(name)]
     rows += [(name, f"{opening} {the}{written}") for name, all_written in NAMES.items() for written in all_written
              for opening in OPENINGS for the in ("", "the ")]
     rows += [(name, text) for name, texts in (extra or {}).items() for text in texts]

@@ -16,7 +16,7 @@ from brandpulse.llm.backoff import score_documents
 from brandpulse.llm.decontaminate import drop_contaminated, find_contamination
 from brandpulse.llm.fixity import audit_replicas
 from brandpulse.llm.importance import kth_largest, resample
-from brandpulse.llm.licenses import TEXTS, find_licenses
+from brandpulse.llm.licenses import NAMES, TEXTS, find_licenses
 from brandpulse.llm.packing import pack_documents, plan_sequences
 from brandpulse.llm.queries import read_tokenizer
 
@@ -161,6 +161,31 @@ def test_licences_are_found_in_any_spelling(spark):
     assert find_licenses(documents(spark, [])).count() == 0
 
 
+def test_whole_licences_headers_and_spdx_lines_are_found(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    texts = [TEXTS[name] for name in names] + [TEXTS["Apache-2.0"].split("END OF TERMS")[0]]
+    texts += ["# SPDX-License-Identifier: " + name for name in NAMES]
+    apache = """/*
+ * Copyright 2020 Somebody
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+ * except in compliance with the License. You may obtain a copy of the License at
+ *
+ *     https://www.apache.org/licenses/LICENSE-2.0
+ */
+int main() {}"""
+    gnu = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+
+print()"""
+    found = find_licenses(documents(spark, [*texts, apache, gnu])).collect()
+    whole = {r.doc_id: r.license_id for r in found if r.scope == "document"}
+    assert [whole.get(i) for i in range(len(texts))] == [*names, "Apache-2.0", *NAMES]
+    assert {(r.doc_id - len(texts), r.license_id) for r in found if r.doc_id >= len(texts)} == {(0, "Apache-2.0"), (1, "GPL-2.0")}
+
+
 def test_fixity_audit_finds_exactly_the_damage(spark):
     schema = "file string, offset long, payload string, node int"
     rows = [(f"f{i % 3}", i * 700, f"record {i}" * 20, 0) for i in range(600)] + [("g", 0, None, 0), (None, 5, "x", 0)]
