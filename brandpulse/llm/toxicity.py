@@ -1,8 +1,9 @@
 """Toxicity by a support vector machine on a gap-weighted subsequence kernel.
 
 The kernel compares two words by the three-letter subsequences they share; letters
-may lie apart, at a discount for each gap. An insult with a character inserted or with dots
-or spaces between its letters therefore stays close to the insult itself. The machine works in
+may lie apart, at a discount for each letter left out. What is no letter takes up no room: any run of it
+between two letters costs one small discount. An insult with characters inserted, or with dots, dashes
+or spaces between all its letters, therefore stays close to the insult itself. The machine works in
 the space of a few landmark words (Nyström). Labels are given for texts, not for words, so
 training goes back and forth: it takes each toxic text's most telling word as the toxic
 one, and each clean text's as a clean one. A text scores as its highest word.
@@ -23,10 +24,10 @@ from brandpulse.llm.langid import sample_by_label
 
 #: Letter codes: 0 white space, 1 to 26 for a-z, then other letters by code point; GAP is any other character.
 GAP, OTHER, CODES = 27, 28, 40
-#: Offsets of a subsequence's second and third letter from its first.
-OFFSETS = [(a, b) for b in range(2, 5) for a in range(1, b)]
-#: Weight of a subsequence for each character that it leaves out.
-DECAY = 0.85
+#: Weight of a subsequence for each letter that it leaves out, and for each run of other characters in it.
+DECAY, SPLIT = 0.85, 0.95
+#: Added to the code of a letter that other characters separate from the letter before it in its word.
+APART = 64
 LANDMARKS = 256
 #: Characters scored at a time.
 CHUNK = 1 << 20
@@ -49,37 +50,43 @@ CODE_OF = _code_table()
 
 
 def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Letter codes of all texts, each between white space, and where each text begins.
-    White space between single letters only is a gap, so spaced-out words stay whole."""
-    joined = np.frombuffer("".join(f" {text}  " for text in texts).encode("utf-32-le", "replace"), np.uint32)
+    """Letter codes of all texts' words, each word between zeros, and where each text begins.
+    White space between single letters does not end a word, so spaced-out words stay whole."""
+    joined = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)
     codes = CODE_OF[np.minimum(joined, len(CODE_OF) - 1)]
-    space = codes == 0
-    middle = slice(2, -2)
-    inside = (space[middle] & space[:-4] & space[4:] & ~space[1:-3] & ~space[3:-1]).nonzero()[0] + 2
-    codes[inside] = GAP
-    starts = np.cumsum([0] + [len(text) + 3 for text in texts])[:-1]
-    return codes, starts
-
-
-def subsequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    places = np.flatnonzero((codes != 0) & (codes != GAP))
+    bounds = np.cumsum([0] + [len(text) for text in texts])
+    firsts = np.searchsorted(places, bounds[:-1])  # number of each text's first letter
+    letters, spaces = codes[places], np.cumsum(codes == 0, dtype=np.int32)[places]
+    # By letter, what stands before it; one more entry for the end.
+    other, ends = np.zeros(len(letters) + 1, bool), np.zeros(len(letters) + 1, bool)
+    ends[firsts], ends[-1] = True, True
+    spaced = ends.copy()
+    spaced[1:-1] |= np.diff(spaces) > 0
+    other[1:-1] = np.diff(places) > 1
+    single = spaced[:-1] & spaced[1:]
+    # No word has the same letter three times in a row, so "a a a a" is no spelled-out word.
+    single[1:-1] &= (letters[1:-1] != letters[:-2]) | (letters[1:-1] != letters[2:])
+    spaced[1:-1] &= ends[1:-1] | ~(single[:-1] & single[1:])
+    spaced = spaced[:-1]
+    at = np.arange(len(letters)) + np.cumsum(spaced)
+    words = np.zeros((int(at[-1]) if len(at) else 0) + 6, np.int32)
+    words[at] = letters + APART * (other[:-1] & ~spaced)
+    return words, np.r_[at, len(words)][firsts]
+
+
+def subsequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """By offsets: places where a subsequence begins and ends within a word, its number and its weight."""
-    space = codes == 0
-    clear = ~space
+    clear, letters = codes != 0, codes % APART
+    runs = np.cumsum(codes >= APART, dtype=np.int32)
+    split = np.float32(SPLIT) ** np.arange(5, dtype=np.float32)
     reach = clear[:-1] & clear[1:]
     for b in range(2, 5):
         reach = reach[:len(codes) - b] & clear[b:]
-        first = codes[:len(codes) - b] * (CODES * CODES)
+        first = letters[:len(codes) - b] * (CODES * CODES)
+        weight = split[runs[b:] - runs[:-b]] * np.float32(DECAY ** (b - 2))
         for a in range(1, b):
-            number = first + codes[a:len(codes) - b + a] * CODES + codes[b:]
-            yield reach, number, DECAY ** (b - 2)
-
-
-def _letters_only(weights: np.ndarray) -> np.ndarray:
-    """Weights with those of subsequences that hold a gap or white space set to 0."""
-    cube = weights.reshape(CODES, CODES, CODES).copy()
-    for code in (0, GAP):
-        cube[code], cube[:, code], cube[:, :, code] = 0, 0, 0
-    return cube.ravel()
+            yield reach, first + letters[a:len(codes) - b + a] * CODES + letters[b:], weight
 
 
 @dataclass
@@ -96,7 +103,7 @@ class SubsequenceMachine:
         """Where each word begins and its decision value."""
         total = np.zeros(len(codes), np.float32)
         for reach, number, weight in subsequences(codes):
-            total[:len(number)] += self.weights.take(number, mode="clip") * (reach * np.float32(weight))
+            total[:len(number)] += self.weights.take(number, mode="clip") * (reach * weight)
         begins = np.flatnonzero((codes[1:] != 0) & (codes[:-1] == 0)) + 1
         return begins, np.add.reduceat(total, begins) + self.bias if len(begins) else np.empty(0)
 
@@ -134,8 +141,8 @@ def vectors_of(words: list[str]) -> np.ndarray:
     for row, word in enumerate(words):
         codes = np.frombuffer((word + "\0" * 4).encode("latin-1"), np.uint8).astype(np.int32)
         for reach, number, weight in subsequences(codes):
-            np.add.at(vectors[row], number[reach], weight)
-    return vectors * _letters_only(np.ones(CODES ** 3, np.float32))
+            np.add.at(vectors[row], number[reach], weight[reach])
+    return vectors
 
 
 def compare(words: list[str], landmarks: np.ndarray) -> np.ndarray:
@@ -145,7 +152,7 @@ def compare(words: list[str], landmarks: np.ndarray) -> np.ndarray:
     total, by_number = np.zeros((len(codes), len(landmarks)), np.float32), np.ascontiguousarray(landmarks.T)
     for reach, number, weight in subsequences(codes):
         at = np.flatnonzero(reach)
-        total[at] += by_number[number[at]] * np.float32(weight)
+        total[at] += by_number[number[at]] * weight[at, None]
     return np.add.reduceat(total, begins, axis=0)
 
 
@@ -171,10 +178,14 @@ def _in_parts(items: list, size: int) -> Iterator[list]:
         yield items[i:i + size]
 
 
+def _apart(letters: str) -> str:
+    return "".join(chr(ord(letter) % APART + APART) for letter in letters)
+
+
 def _stretched(word: str) -> list[str]:
-    """The word with a character put in its middle and with one between all letters."""
-    gap, half = chr(GAP), len(word) // 2
-    return [word[:half] + gap + word[half:], gap.join(word)]
+    """The word with characters put in its middle and with some between all letters."""
+    half = len(word) // 2
+    return [word[:half] + _apart(word[half:half + 1]) + word[half + 1:], word[:1] + _apart(word[1:])]
 
 
 def train(texts: list[str], labels: list[int], rounds: int = 3, seed: int = 0) -> SubsequenceMachine:

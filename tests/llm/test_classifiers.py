@@ -65,3 +65,20 @@ def test_toxicity_of_held_out_and_stretched_insults(spark):
     assert [found[i] >= 0.5 for i in (900, 901, 902, 903, 904)] == [False, False, True, True, False]
     assert learn_toxicity(docs, table.limit(0)) is None
     assert score_toxicity(docs, None).where("score = 0").count() == len(rows)
+
+
+def test_insults_with_all_letters_apart(spark):
+    draw = random.Random(4)
+    insults = ["blockhead", "nitwit", "scoundrel"]  # mild words that stand for insults in this test
+    rows = []
+    for i in range(300):
+        words, toxic = sentence(draw, "xa", 25).split(), i % 2
+        if toxic:
+            words[draw.randrange(25)] = draw.choice(insults)
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(docs.drop("toxic"), docs.drop("text"))
+    apart = [f"the sher {gap.join(word)} ing" for word in insults for gap in (".", " ", "--", " . ", "*_*", "  ")]
+    clean = ["a b c d e f g", "the s h e r ing", "x . y . z", "a--b--c--d", "wh-er, the (er) 1 2 3 s", "t h e", "a " * 200, "s.h.i.n.g", "n", "b"]
+    assert [text for text, score in zip(apart, model.probabilities(apart), strict=True) if score < 0.5] == []
+    assert [text for text, score in zip(clean, model.probabilities(clean), strict=True) if score >= 0.5] == []
