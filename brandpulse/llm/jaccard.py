@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from brandpulse.llm.components import connected_components
 from brandpulse.llm.filters import bitmaps, filter_bits, flag_possible, slot_of
 from brandpulse.llm.words import ASCII_LOWER, hash_ngrams, hash_words
-from brandpulse.session import checkpoint_root
+from brandpulse.session import stored
 
 #: Index lists up to this length give all their pairs; longer ones go through a hub.
 SHORT_LIST = 32
@@ -208,29 +208,29 @@ def _candidates(listed: DataFrame, threshold: Fraction) -> DataFrame:
 def _links(classes: DataFrame, texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     """Links (a, b) between representatives that connect exactly what is connected."""
     entries = classes.select("id", "size", "rare", F.posexplode("prefix").alias("position", "shingle"))
-    repeated = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    repeated = stored(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle"), "repeated")
     entries = _with_partner(entries, "shingle", repeated)
     # Sets that link have sizes of the same band or of neighbouring ones: they share one of their two lists.
     width = math.log(threshold.denominator / threshold.numerator) * 1.01
     entries = entries.withColumn("band", F.floor(F.log("size") / width)).withColumn(
-        "bands", F.explode(F.array("band", F.col("band") + 1))).withColumn("shingle", F.concat_ws(":", "shingle", "bands"))
+        "bands", F.explode(F.array("band", F.col("band") + 1))).withColumn("name", F.xxhash64("shingle", "bands"))
     # Joined on another form of the list's name, so that a long list's entries can be split.
-    hubs = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "id")).alias("least")).where("n > 1")
-    hubs = hubs.select(F.encode("shingle", "UTF-8").alias("list"), "n", F.col("least.id").alias("hub"))
-    listed = entries.withColumn("list", F.encode("shingle", "UTF-8")).join(hubs, "list").select(
-        "list", "n", "hub", "id", "size", "position", "band", "bands").checkpoint()
+    hubs = entries.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("rare", "id")).alias("least")).where("n > 1")
+    hubs = hubs.select(F.bitwise_not("name").alias("list"), "n", F.col("least.id").alias("hub"))
+    listed = stored(entries.select(F.bitwise_not("name").alias("list"), "id", "size", "position", "band", "bands").join(
+        hubs, "list"), "lists")
 
-    pairs = _candidates(listed, threshold).checkpoint()
-    members = listed.where(F.col("n") > SHORT_LIST).where("id <> hub").select(
-        F.col("hub").alias("a"), F.col("id").alias("b"), F.col("size").alias("size_b")).distinct().checkpoint()
+    pairs = stored(_candidates(listed, threshold), "pairs")
+    members = stored(listed.where(F.col("n") > SHORT_LIST).where("id <> hub").select(
+        F.col("hub").alias("a"), F.col("id").alias("b"), F.col("size").alias("size_b")).distinct(), "members")
 
     # Only the texts of these documents are read again, for their whole sets.
-    ids = pairs.unionByName(members.select("a", "b")).select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    sets = _with_partner(texts, "id", ids).join(ids, "id").mapInArrow(
-        lambda batches: _sets(batches, n), "id long, set binary").checkpoint()
+    ids = stored(pairs.unionByName(members.select("a", "b")).select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids")
+    sets = stored(_with_partner(texts, "id", ids).join(ids, "id").mapInArrow(
+        lambda batches: _sets(batches, n), "id long, set binary"), "sets")
 
     def verified(some: DataFrame) -> DataFrame:
-        return _with_sets(some, sets).mapInArrow(lambda batches: _verified(batches, threshold), "a long, b long").checkpoint()
+        return stored(_with_sets(some, sets).mapInArrow(lambda batches: _verified(batches, threshold), "a long, b long"), "links")
 
     # Copies of one text are mostly similar to the same document. Once each document is compared with
     # its smallest partner, only pairs that this has not connected yet need a look.
@@ -240,9 +240,9 @@ def _links(classes: DataFrame, texts: DataFrame, n: int, threshold: Fraction) ->
             .where("coalesce(to_a, a) <> coalesce(to_b, b) and not a <=> to_b").select("a", "b"))
     direct = first.unionByName(verified(rest))
 
-    around = _with_sets(members, sets).mapInArrow(
+    around = stored(_with_sets(members, sets).mapInArrow(
         lambda batches: _differences(batches, threshold),
-        "hub long, id long, size long, near boolean, change binary").checkpoint()
+        "hub long, id long, size long, near boolean, change binary"), "around")
     through_hub = around.where("near").select(F.col("hub").alias("a"), F.col("id").alias("b"))
     return direct.unionByName(through_hub).unionByName(_far_links(around, threshold))
 
@@ -280,15 +280,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Repeated rows are each returned. Ids must be integers; rows without one get no component.
     """
     threshold = Fraction(threshold).limit_denominator(1000)
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("text"))
     order = docs.sparkSession.sparkContext.broadcast(frequent_shingles(texts.select("text"), n))
-    indexed = texts.mapInArrow(
+    indexed = stored(texts.mapInArrow(
         lambda batches: _indexed(batches, n, threshold, order),
-        "id long, size long, digest binary, rare long, prefix array<long>").checkpoint()
-    classes = indexed.where("size > 0 and id is not null").groupBy("digest").agg(
+        "id long, size long, digest binary, rare long, prefix array<long>"), "indexed")
+    classes = stored(indexed.where("size > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
-        F.first("rare").alias("rare"), F.first("prefix").alias("prefix")).checkpoint()
+        F.first("rare").alias("rare"), F.first("prefix").alias("prefix")), "classes")
     components = connected_components(_links(classes, texts, n, threshold))
     # Only classes of several documents need a join; again on another form of the digest.
     shared = (classes.join(components, classes.id == components.node, "left")
