@@ -6,7 +6,8 @@ replaced tables and state versions. A run writes its rows first, under its own
 ``batch_id`` partition, then its state version, and publishes everything by
 appending one row to the log. Readers only see published batches, so an
 interrupted run leaves no trace and a retry with the same ``batch_id``
-overwrites its own partition instead of doubling it.
+overwrites its own partition instead of doubling it. A batch can take the place
+of earlier ones: its log row names them, and readers no longer see them.
 
 Layout under ``root``::
 
@@ -44,13 +45,23 @@ class LogEntry:
     tables: tuple[str, ...]
 
 
+#: Marks in a log row's tables: a batch that this one takes the place of.
+REPLACES = "replaces:"
+
+
 class Store:
-    """Staged tables, state and warehouse tables of one warehouse folder."""
+    """Staged tables, state and warehouse tables of one warehouse folder.
+
+    With ``hold``, published batches are visible to this object alone until ``release``
+    makes them all visible at once. ``without`` names batches to read as if replaced."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, root: str):
+    def __init__(self, spark: SparkSession, base_dir: str, root: str, hold: bool = False,
+                 without: frozenset[int] = frozenset()):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
         self.root = root.rstrip("/")
+        self.without = without
+        self._held: list[LogEntry] | None = [] if hold else None
         self._log: list[LogEntry] | None = None
 
     # ---- log -------------------------------------------------------------
@@ -58,7 +69,9 @@ class Store:
         """Published entries in batch order. The log has one row per run, so it
         stays small and is read on the driver."""
         if self._log is None:
-            self._log = self._read_log()
+            entries = self._read_log() + (self._held or [])
+            gone = {int(t.removeprefix(REPLACES)) for e in entries for t in e.tables if t.startswith(REPLACES)}
+            self._log = sorted((e for e in entries if e.batch_id not in gone | self.without), key=lambda e: e.batch_id)
         return self._log
 
     def refresh(self) -> "Store":
@@ -71,24 +84,35 @@ class Store:
             rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
         except AnalysisException:
             return []
-        entries = [LogEntry(r.batch_id, r.action, tuple(r.tables or ())) for r in rows]
-        return sorted(entries, key=lambda e: e.batch_id)
+        return [LogEntry(r.batch_id, r.action, tuple(r.tables or ())) for r in rows]
 
     def publish(self, batch_id: int, action: str, tables: list[str]) -> None:
         """Make a batch visible: one small append to the log, written last."""
-        row = self.spark.createDataFrame(
-            [(int(batch_id), action, list(tables))],
+        entry = LogEntry(int(batch_id), action, tuple(tables))
+        if self._held is None:
+            self._write_log([entry])
+        else:
+            self._held.append(entry)
+        self._log = None
+
+    def release(self) -> None:
+        """Make all held batches visible with one append to the log."""
+        if self._held:
+            self._write_log(self._held)
+            self._held = []
+        self._log = None
+
+    def _write_log(self, entries: list[LogEntry]) -> None:
+        rows = self.spark.createDataFrame(
+            [(e.batch_id, e.action, list(e.tables)) for e in entries],
             "batch_id long, action string, tables array<string>",
         ).withColumn("published_at", F.current_timestamp())
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
-        self._log = None
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
     # ---- batch ids ---------------------------------------------------------
     def next_batch_id(self, staged_names: tuple[str, ...] = ()) -> int:
         """One more than every batch id in the base staged tables and the log."""
-        best = 0
-        for e in self.log():
-            best = max(best, e.batch_id)
+        best = max([0, *self.without, *(e.batch_id for e in self.log())])
         if staged_names:
             parts = [read_table(self.spark, self.base_dir, n).select("batch_id") for n in staged_names]
             union = parts[0]
