@@ -60,8 +60,9 @@ def comment_filter_counts(fb_comments: DataFrame, ig_comments: DataFrame) -> Dat
         one(ig_comments, "Instagram", "comment_posted_at"))
 
 
-def conform_posts(fb_posts: DataFrame, ig_posts: DataFrame) -> DataFrame:
-    """Both platforms' staged posts in one typed shape with campaign label and date key."""
+def conform_posts(fb_posts: DataFrame, ig_posts: DataFrame, keep: tuple[Column, ...] = ()) -> DataFrame:
+    """Both platforms' staged posts in one typed shape with campaign label and date key, and the
+    columns ``keep`` of the staged rows."""
     def shape(df: DataFrame, text: Column, shares: Column) -> DataFrame:
         return df.select(
             "platform", "page",
@@ -72,13 +73,14 @@ def conform_posts(fb_posts: DataFrame, ig_posts: DataFrame) -> DataFrame:
             shares.cast("bigint").alias("shares"),
             F.col("comments_count").cast("bigint").alias("comments_count"),
             local_ts("posted_at").alias("posted_at"),
-            local_ts("scraped_at").alias("scraped_at"))
+            local_ts("scraped_at").alias("scraped_at"), *keep)
     return shape(fb_posts, F.col("post_text"), F.col("shares")).unionByName(
         shape(ig_posts, ig_text(), F.lit(0)))
 
 
-def conform_comments(fb_comments: DataFrame, ig_comments: DataFrame) -> DataFrame:
-    """Valid staged comments of both platforms in the comment table's seven columns."""
+def conform_comments(fb_comments: DataFrame, ig_comments: DataFrame, keep: tuple[Column, ...] = ()) -> DataFrame:
+    """Valid staged comments of both platforms in the comment table's seven columns, and the columns
+    ``keep`` of the staged rows."""
     fb = filter_valid_comments(fb_comments, "comment_text", "comment_date").select(
         F.col("comment_id_treated").alias("comment_id"),
         id_bigint(strip_point_zero("post_id")).alias("post_id"),
@@ -86,7 +88,7 @@ def conform_comments(fb_comments: DataFrame, ig_comments: DataFrame) -> DataFram
         F.lower("comment_author").alias("author_username"),
         classify_intent("comment_text").alias("customer_intent"),
         clean_likes("comment_likes").alias("comment_likes"),
-        "platform")
+        "platform", *keep)
     ig = filter_valid_comments(ig_comments, "comment_text", "comment_posted_at").select(
         F.col("comment_id").alias("comment_id"),
         id_bigint(strip_point_zero("post_id")).alias("post_id"),
@@ -94,7 +96,7 @@ def conform_comments(fb_comments: DataFrame, ig_comments: DataFrame) -> DataFram
         F.lower("author_username").alias("author_username"),
         classify_intent("comment_text").alias("customer_intent"),
         F.coalesce(F.col("comment_likes").try_cast("int"), F.lit(0)).alias("comment_likes"),
-        "platform")
+        "platform", *keep)
     return fb.unionByName(ig)
 
 

@@ -40,7 +40,7 @@ def enrich_fb_comments(df: DataFrame) -> DataFrame:
 def enrich_ig_comments(df: DataFrame) -> DataFrame:
     return df.select(
         "platform", "page", id_bigint("post_id").alias("post_id"), "post_url",
-        exact_bigint(F.translate("comment_id", "'", "")).alias("comment_id"), "comment_text",
+        id_bigint(F.translate("comment_id", "'", "")).alias("comment_id"), "comment_text",
         "author_username", "author_id", "author_profile_pic_url", "is_verified", "is_private",
         "comment_likes", "replies_count", local_ts("comment_posted_at").alias("comment_posted_at"),
         local_ts("scraped_at").alias("scraped_at"), classify_intent_ext("comment_text").alias("customer_intent"))

@@ -26,11 +26,11 @@ def avg_per_post(total: Column, posts: Column) -> Column:
     return F.when(total < 0, -size).otherwise(size).try_cast("int")
 
 
-def top_brands(fact: DataFrame, brands: DataFrame, k: int = 3) -> DataFrame:
-    """Top ``k`` brands by total likes (nulls last, ties by name).
+def brand_totals(fact: DataFrame, brands: DataFrame) -> DataFrame:
+    """Posts, likes, shares and platform comment counts of each brand.
 
     Aggregates the fact per brand_id first, so only one row per brand meets
-    the brand dimension; the top-k is a TakeOrderedAndProject.
+    the brand dimension.
     """
     per_brand = fact.groupBy("brand_id").agg(
         F.count(F.lit(1)).alias("total_posts"),
@@ -42,8 +42,12 @@ def top_brands(fact: DataFrame, brands: DataFrame, k: int = 3) -> DataFrame:
         F.sum("total_likes").cast("bigint").alias("total_likes"),
         F.sum("total_shares").cast("bigint").alias("total_shares"),
         F.sum("total_comments").cast("bigint").alias("total_comments"))
-    out = out.withColumn("avg_likes_per_post", avg_per_post(F.col("total_likes"), F.col("total_posts")))
-    return out.orderBy(F.col("total_likes").desc_nulls_last(), F.col("brand_name").asc()).limit(k)
+    return out.withColumn("avg_likes_per_post", avg_per_post(F.col("total_likes"), F.col("total_posts")))
+
+
+def top_brands(fact: DataFrame, brands: DataFrame, k: int = 3) -> DataFrame:
+    """Top ``k`` brands by total likes (nulls last, ties by name), as a TakeOrderedAndProject."""
+    return brand_totals(fact, brands).orderBy(F.col("total_likes").desc_nulls_last(), F.col("brand_name").asc()).limit(k)
 
 
 def comment_counts_per_post(comments: DataFrame,

@@ -8,9 +8,11 @@ collection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brandpulse.functions.scalars import first_nonempty
+
 PAGE = ["platform", "page"]
 
 
@@ -32,16 +34,22 @@ def normalize_state(brand_pages: DataFrame, page_state: DataFrame) -> DataFrame:
         F.coalesce("in_registry", F.lit(False)).alias("in_registry")))
 
 
-def stored_keys(fb_posts: DataFrame, ig_posts: DataFrame) -> DataFrame:
-    """Each stored post row's key: post_id, else (Instagram) short_code, else
-    post_url; rows without a key are dropped."""
-    def ne(c: str):
-        return F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.col(c))
-    fb = fb_posts.select(F.lit("Facebook").alias("platform"), "page",
-                         F.coalesce(ne("post_id"), ne("post_url")).alias("post_key"), "batch_id", "feed_pos")
-    ig = ig_posts.select(F.lit("Instagram").alias("platform"), "page",
-                         F.coalesce(ne("post_id"), ne("short_code"), ne("post_url")).alias("post_key"),
-                         "batch_id", "feed_pos")
+def fb_stored_key() -> Column:
+    """A stored Facebook post's key: post_id, else post_url; null without either."""
+    return first_nonempty("post_id", "post_url")
+
+
+def ig_stored_key() -> Column:
+    """A stored Instagram post's key: post_id, short_code or post_url, the first that it has."""
+    return first_nonempty("post_id", "short_code", "post_url")
+
+
+def stored_keys(fb_posts: DataFrame, ig_posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each stored post row's key with its place and the columns ``keep``; rows without a key are dropped."""
+    fb = fb_posts.select(F.lit("Facebook").alias("platform"), "page", fb_stored_key().alias("post_key"),
+                         "batch_id", "feed_pos", *keep)
+    ig = ig_posts.select(F.lit("Instagram").alias("platform"), "page", ig_stored_key().alias("post_key"),
+                         "batch_id", "feed_pos", *keep)
     return fb.unionByName(ig).where(F.col("post_key").isNotNull())
 
 

@@ -137,11 +137,16 @@ def build_warehouse(store: Store, staged: Staged, strict: bool = False) -> int:
 
     In strict mode any violation raises before publishing, so readers keep the
     previous version."""
-    spark = store.spark
-    star = star_of(spark, staged)
     batch_id = store.next_batch_id()
-    for name, df in star.tables().items():
+    for name, df in star_of(store.spark, staged).tables().items():
         store.write_batch("warehouse", name, df, batch_id)
+    publish_checked(store, batch_id, strict)
+    return batch_id
+
+
+def publish_checked(store: Store, batch_id: int, strict: bool) -> None:
+    """Check the five star tables written at ``batch_id`` and publish them together."""
+    spark = store.spark
     written = {name: spark.read.parquet(f"{store.root}/warehouse/{name}/batch_id={batch_id}")
                for name in STAR_TABLES}
     checks = q.warehouse_checks(written)
@@ -153,7 +158,6 @@ def build_warehouse(store: Store, staged: Staged, strict: bool = False) -> int:
             raise ConstraintViolation("; ".join(f"{r.check} {r.table_name}.{r.column_name}: {r.violations}"
                                                 for r in bad))
     store.publish(batch_id, "build", [f"warehouse:{n}" for n in STAR_TABLES])
-    return batch_id
 
 
 def published_star(store: Store) -> dict[str, DataFrame]:

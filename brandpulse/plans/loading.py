@@ -460,15 +460,22 @@ def reload_post_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the stored comments of posts whose URL was fetched for comments
     more than once with the latest fetch; other posts' comments stay as they are.
 
+    Many posts have no id, so '' names none of them. Of the comments stored without a post id, only those
+    that a fetch of the post's own URL has shown are replaced.
+
     The new table is written at a new batch and published as a replacement, so
     no plan reads and overwrites the same path."""
     store = Store(spark, base_dir, new_run_dir(spark, "reload_post_comments"))
     inp = inputs_of(spark, base_dir, store)
     fetches = inp.comment_items.groupBy("post_url").agg(F.count_distinct("fetch_id").alias("n"))
     chosen = (inp.fb_posts.join(fetches.where(F.col("n") >= 2), "post_url", "left_semi")
-              .where(F.col("post_id").isNotNull()).select("post_id", "post_url").distinct())
-    kept = inp.fb_comments.join(chosen.select("post_id").distinct(),
-                                strip_point_zero(inp.fb_comments["post_id"]) == chosen["post_id"], "left_anti")
+              .select(F.coalesce("post_id", F.lit("")).alias("post_id"), "post_url").distinct())
+    named = chosen.where("post_id <> ''").select("post_id").distinct()
+    shown = (fl.flatten_fb_comments(inp.comment_items.where("parsed")).where("comment_id <> ''")
+             .join(chosen.where("post_id = ''"), "post_url", "left_semi")
+             .select(F.lit("").alias("post_id"), F.col("comment_id").alias("comment_id_treated")).distinct())
+    kept = (inp.fb_comments.join(named, strip_point_zero(inp.fb_comments["post_id"]) == named["post_id"], "left_anti")
+            .join(shown, ["post_id", "comment_id_treated"], "left_anti").select(*inp.fb_comments.columns))
     latest = fl.latest_fetch(inp.comment_items, "post_url")
     items = inp.comment_items.join(latest, ["post_url", "fetch_id"], "left_semi").where("parsed")
     fresh = fl.flatten_fb_comments(items).join(chosen, "post_url")

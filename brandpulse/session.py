@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library relies on: UTC wall clock for the
 # timestamp formats of the staged tables, adaptive execution for runtime
-# broadcast, partition coalescing and skew splitting.
+# broadcast, partition coalescing and skew splitting; streaming state on disk.
 SESSION_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

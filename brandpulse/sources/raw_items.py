@@ -52,6 +52,10 @@ KINDS = {
 }
 
 
+#: Single quotes and NaN are no JSON. With an option set, Catalyst keeps one parse for all fields instead of one for each.
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_complete_object(item: Column) -> Column:
     """Whether the item's text is exactly one JSON object.
 
@@ -59,7 +63,7 @@ def is_complete_object(item: Column) -> Column:
     array with one more element, anything after the object either breaks the array or
     changes its length.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), item, F.lit(",0]")), "array<string>")
+    wrapped = F.from_json(F.concat(F.lit("["), item, F.lit(",0]")), "array<string>", STRICT)
     return F.coalesce(item.rlike(r"^[ \t\r\n]*\{") & (F.size(wrapped) == 2), F.lit(False))
 
 
@@ -72,12 +76,11 @@ def parse_loosely(text: Column, dtype: T.DataType) -> Column:
     """JSON text as ``dtype``, where a list or an object that is something else becomes null
     by itself and leaves the values around it as they are."""
     if isinstance(dtype, T.ArrayType):
-        elements = F.from_json(text, T.ArrayType(S))
+        elements = F.from_json(text, T.ArrayType(S), STRICT)
         return elements if dtype.elementType == S else F.transform(
             elements, lambda e: parse_loosely(e, dtype.elementType))
     if isinstance(dtype, T.StructType):
-        # With an option set, Catalyst keeps one parse for all fields instead of one for each.
-        whole = F.from_json(text, _loose(dtype), {"mode": "PERMISSIVE"})
+        whole = F.from_json(text, _loose(dtype), STRICT)
         if all(f.dataType == S for f in dtype.fields):
             return whole
         return F.struct(*[parse_loosely(whole[f.name], f.dataType).alias(f.name) for f in dtype.fields])

@@ -13,6 +13,7 @@ Layout under ``root``::
 
     staged/<table>/batch_id=N/       appended rows
     replaced/<table>/batch_id=N/     a table rewritten as a whole at batch N
+    revised/<table>/batch_id=N/      earlier batches of a table with some rows changed at batch N
     state/<name>/batch_id=N/         page_state or seen_keys as of batch N
     warehouse/<table>/batch_id=N/    star tables built at batch N
     enriched/<table>/batch_id=N/     enriched tables built at batch N
@@ -32,7 +33,7 @@ from brandpulse.sources.tables import read_table
 
 LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
-    T.StructField("action", T.StringType()),          # append | replace | reset | build
+    T.StructField("action", T.StringType()),          # append | replace | revise | reset | build
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("published_at", T.TimestampType()),
 ])
@@ -148,10 +149,10 @@ class Store:
     def staged(self, table: str) -> DataFrame:
         """The published content of one staged table. A table missing from the
         base folder is the appended batches alone (created by its first append)."""
-        entries = [e for e in self.log() if table in e.tables]
+        entries = [e for e in self.log() if table in e.tables or f"revised:{table}" in e.tables]
         base = self._base(table)
         if base is None:
-            appended = [e.batch_id for e in entries if e.action == "append"]
+            appended = [e.batch_id for e in entries if e.action in ("append", "revise")]
             if not appended:
                 raise FileNotFoundError(f"staged table {table} has neither a base table nor appended batches")
             df = (self.spark.read.parquet(f"{self.root}/staged/{table}").where(F.col("batch_id").isin(appended))
@@ -167,13 +168,27 @@ class Store:
             elif e.action == "replace":
                 start, out = e.batch_id, self._read_batch("replaced", table, e.batch_id, columns)
         appended = [e.batch_id for e in entries
-                    if e.action == "append" and (start is None or e.batch_id > start)]
+                    if e.action in ("append", "revise") and table in e.tables and (start is None or e.batch_id > start)]
         if appended:
             df = (self.spark.read.parquet(f"{self.root}/staged/{table}")
                   .where(F.col("batch_id").isin(appended)))
             out = out.unionByName(df.select(*columns))
+        for e in entries:
+            if e.action == "revise" and f"revised:{table}" in e.tables and (start is None or e.batch_id > start):
+                revised = self._read_batch("revised", table, e.batch_id, columns)
+                out = out.join(revised.select("batch_id").distinct(), "batch_id", "left_anti").select(*columns).unionByName(revised)
         return out
 
+    def write_revised(self, table: str, rows: DataFrame, batch_id: int) -> bool:
+        """Write the batches of ``table`` that have a changed row. ``rows`` is the whole table with the new
+        values and ``changed``. False if there is none. Other batches keep their files."""
+        touched = rows.where("changed").select("batch_id").distinct()
+        if touched.isEmpty():
+            return False
+        self.write_batch("revised", table, rows.join(touched, "batch_id", "left_semi").drop("changed")
+                         .withColumnRenamed("batch_id", "row_batch_id"), batch_id)
+        return True
+
     def state(self, name: str) -> DataFrame:
         """The latest published version of ``page_state`` or ``seen_keys``."""
         base = read_table(self.spark, self.base_dir, name)

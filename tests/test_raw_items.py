@@ -20,7 +20,7 @@ def landed(spark, *items):
 @pytest.mark.parametrize("item, parses", [
     ('{"id":"1"}', True), (' \n{"id":"1"}\n', True), ("{}", True),
     ('{"id":"1"}{"id":"2"}', False), ('{"id":"1"} x {}', False), ('{"id":"1"},{"id":"2"}', False),
-    ('{"id":"1"}]', False), ('{"id":"1"', False), ('[{"id":"1"}]', False), ('"a"', False), ("", False), (None, False)])
+    ('{"id":"1"}]', False), ('{"id":"1"', False), ('[{"id":"1"}]', False), ('"a"', False), ("{'id':'1'}", False), ('{"id":NaN}', False), ('{"id":-Infinity}', False), ("", False), (None, False)])
 def test_one_complete_object(spark, item, parses):
     assert with_parsed(landed(spark, item), IG_POST_SCHEMA).first().parsed is parses
 
