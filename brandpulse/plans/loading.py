@@ -383,15 +383,17 @@ def incremental_load_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_result(spark, base_dir, store)
 
 
-def run_full_load(spark: SparkSession, base_dir: str, store: Store) -> int:
-    """Load every pending page's latest fetch and mark it complete."""
+def run_full_load(spark: SparkSession, base_dir: str, store: Store, post_cap: int | None = FULL_LOAD_POST_CAP,
+                  comment_cap: int | None = FULL_LOAD_COMMENT_CAP) -> int:
+    """Load every pending page's latest fetch and mark it complete: its first ``post_cap`` posts, and the
+    first ``comment_cap`` comments of each Facebook post. None takes all."""
     inp = inputs_of(spark, base_dir, store)
     pending = stt.pending_pages(inp.brand_pages, inp.page_state)
     rows = post_rows(inp).join(pending.select(*PAGE), PAGE, "left_semi")
     latest = ld.latest_fetch_per_page(rows)
-    ranked = fl.rank_in_fetch(rows.join(latest, [*PAGE, "fetch_id"], "left_semi"), FULL_LOAD_POST_CAP)
+    ranked = fl.rank_in_fetch(rows.join(latest, [*PAGE, "fetch_id"], "left_semi"), post_cap)
     chosen = ranked.where(F.col("post_key").isNotNull()).select("platform", "fetch_id", "feed_pos")
-    new = rows_for(inp, chosen, comment_cap=FULL_LOAD_COMMENT_CAP)
+    new = rows_for(inp, chosen, comment_cap=comment_cap)
     batch_id = store.next_batch_id(STAGED_TABLES)
     tables = write_rows(store, new, batch_id)
     counts = appended_counts(store, batch_id)
@@ -411,12 +413,13 @@ def run_full_load(spark: SparkSession, base_dir: str, store: Store) -> int:
     return batch_id
 
 
-def full_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full loader run over the pages not yet completed."""
+def full_load(spark: SparkSession, base_dir: str, post_cap: int | None = FULL_LOAD_POST_CAP,
+              comment_cap: int | None = FULL_LOAD_COMMENT_CAP) -> DataFrame:
+    """Full loader run over the pages not yet completed, with the limits of ``run_full_load``."""
     store = Store(spark, base_dir, new_run_dir(spark, "full_load"))
     inp = inputs_of(spark, base_dir, store)
     pending = stt.pending_pages(inp.brand_pages, inp.page_state).select(*PAGE)
-    b = run_full_load(spark, base_dir, store)
+    b = run_full_load(spark, base_dir, store, post_cap, comment_cap)
     counts = appended_counts(store, b)
     return (pending.join(counts, PAGE, "left")
             .select(*PAGE, F.coalesce("new_posts", F.lit(0)).cast("bigint").alias("posts_loaded"),
