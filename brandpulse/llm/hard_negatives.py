@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandpulse.session import stored
+from brandpulse.llm.storage import stored
 
 #: Rows and anchors in a block, blocks of rows that share one copy of an anchor block, and scores held at once.
 BLOCK_ROWS, BLOCKS_PER_COPY, SCORES_AT_ONCE = 4096, 4, 1 << 20

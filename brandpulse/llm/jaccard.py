@@ -30,7 +30,7 @@ from brandpulse.llm.batches import small_batches
 from brandpulse.llm.components import connected_components
 from brandpulse.llm.filters import bitmaps, filter_bits, flag_possible, slot_of
 from brandpulse.llm.words import ASCII_LOWER, hash_ngrams, hash_words
-from brandpulse.session import stored
+from brandpulse.llm.storage import stored
 
 #: Index lists up to this length give all their pairs; longer ones go through a hub.
 SHORT_LIST = 32

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandpulse.session import stored
+from brandpulse.llm.storage import stored
 
 #: Levels from one stored level to the next; a subtree between them has at most 2 ** STEP nodes.
 STEP = 8

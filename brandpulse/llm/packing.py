@@ -16,63 +16,88 @@ import re
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandpulse.session import stored
+from brandpulse.llm.storage import stored
 
-#: Distinct parts of texts whose tokens a worker remembers.
+#: Distinct parts of texts from which on a worker forgets their tokens.
 REMEMBERED = 1_500_000
+#: New words that are tokenised as one text.
+SIDE_BY_SIDE = 30
 
 
 class PieceTokenizer:
     """Byte-level BPE that tokenises each distinct word once.
 
     Such a tokeniser never joins what stands before a space to the word after it, so a text can be cut
-    before every space that a word follows, and the parts' tokens put together.
+    before every space that a word follows, and the parts' tokens put together. For the same reason
+    new words are tokenised side by side: each begins at a token that begins with a space.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_tokens: bool):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+        self.tokenizer.encode_special_tokens = not special_tokens
+        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a space
+        # By word, as it reads after a space; what a text begins with has a space before its key instead.
         self.tokens: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
+        if len(self.tokens) > REMEMBERED:
+            self.tokens = {}
         parts = [self._cut(text) for text in texts]
-        distinct = set().union(*parts)
-        unknown = list(distinct.difference(self.tokens))
-        if len(self.tokens) + len(unknown) > REMEMBERED:
-            self.tokens, unknown = {}, list(distinct)
+        found = [list(map(self.tokens.get, own)) for own in parts]
+        partly = [i for i, ids in enumerate(found) if None in ids]
+        unknown = list({part for i in partly for part, ids in zip(parts[i], found[i], strict=True) if ids is None})
         for i in range(0, len(unknown), 10_000):
-            some = unknown[i:i + 10_000]
-            for part, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.tokens[part] = array("I", encoding.ids).tobytes()
-        return [b"".join(map(self.tokens.__getitem__, own)) for own in parts]
-
-    @staticmethod
-    def _cut(text: str) -> list[str]:
+            self._learn(unknown[i:i + 10_000])
+        for i in partly:
+            found[i] = map(self.tokens.__getitem__, parts[i])
+        return list(map(b"".join, found))
+
+    def _learn(self, parts: list[str]) -> None:
+        words = [part for part in parts if part and " " not in part]
+        rows = [" " + " ".join(words[i:i + SIDE_BY_SIDE]) for i in range(0, len(words), SIDE_BY_SIDE)]
+        ids = np.frombuffer(b"".join(self._ids(rows)), np.uint32)
+        starts = (4 * np.flatnonzero(self.begins[ids])).tolist()
+        whole = ids.tobytes()
+        self.tokens.update((word, whole[start:stop]) for word, start, stop in zip(words, starts, [*starts[1:], len(whole)], strict=True))
+        others = [part for part in parts if not part or " " in part]
+        self.tokens.update(zip(others, self._ids([part[1:] if part.startswith(" ") else " " + part for part in others]), strict=True))
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", encoding.ids).tobytes() for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _cut(self, text: str) -> list[str]:
+        if any(name in text for name in self.names):
+            return [" " + text]
         if re.search(r" \s", text):
-            return re.split(r"(?= \S)", text)
-        first, *others = text.split(" ")
-        return [first, *map(" ".__add__, others)]
+            first, *others = re.split(r" (?=\S)", text)
+        else:
+            first, *others = text.split(" ")
+        return [" " + first, *others]
 
 
-_tokenizers: dict[int, PieceTokenizer] = {}
+_tokenizers: dict[tuple[int, bool], PieceTokenizer] = {}
 
 
-def _tokenizer(definition) -> PieceTokenizer:
+def _tokenizer(definition, special_tokens: bool) -> PieceTokenizer:
     """One tokeniser per worker process, so that later tasks find its words remembered."""
-    key = zlib.crc32(definition.value.encode())
+    key = zlib.crc32(definition.value.encode()), special_tokens
     if key not in _tokenizers:
         _tokenizers.clear()
-        _tokenizers[key] = PieceTokenizer(definition.value)
+        _tokenizers[key] = PieceTokenizer(definition.value, special_tokens)
     return _tokenizers[key]
 
 
@@ -82,9 +107,10 @@ PIECE = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids":
 ORIGIN = {"task": pa.int32(), "nth": pa.int64()}
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], definition, capacity: int, end: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], definition, special_tokens: bool, capacity: int,
+            end: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, last = _tokenizer(definition), np.array([end], "<u4").tobytes()
+    tokenizer, last = _tokenizer(definition, special_tokens), np.array([end], "<u4").tobytes()
     task, cut = TaskContext.get().partitionId(), [0] * (capacity + 1)
     for batch in batches:
         texts = batch["text"].to_pylist()
@@ -194,39 +220,47 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, tuple[np.ndarr
     return {length: tuple(np.array(column) for column in zip(*own, strict=True)) for length, own in runs.items()}
 
 
-def _placed(batches: Iterator[pa.RecordBatch], places, before) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = batch["length"].to_numpy()
-        numbers = before.value[batch["task"].to_numpy(), lengths] + batch["nth"].to_numpy()
+def _placement(places) -> Callable[..., Column]:
+    """A function of a piece's length and its number among those of that length: its sequence and offset."""
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(lengths: pd.Series, numbers: pd.Series) -> pd.DataFrame:
+        lengths, numbers = lengths.to_numpy(), numbers.to_numpy()
         sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
         order = np.argsort(lengths, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else []:
             first, sequences, offsets = places.value[int(lengths[own[0]])]
             run = np.searchsorted(first, numbers[own], side="right") - 1
             sequence[own], offset[own] = sequences[run] + numbers[own] - first[run], offsets[run]
-        yield pa.RecordBatch.from_arrays(
-            [batch["id"], *[batch[c] for c in PIECE], sequence, offset], ["id", *PIECE, "sequence_id", "offset"])
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+
+    return place
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_token: int = 2, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", special_tokens: bool = True) -> DataFrame:
     """Cut documents into pieces and place them in sequences of at most ``capacity`` tokens.
 
     ``tokenizer`` is the definition (JSON) of a byte-level BPE tokeniser; ``end_token`` closes each document.
     Only longer documents are cut, and only their first piece may be shorter than a sequence. One row
     per piece: id, ``piece`` (from 0), ``start`` and ``length`` in tokens, ``ids``, its tokens as
     little-endian unsigned 32-bit numbers, ``sequence_id`` and ``offset`` there. Null texts are empty; repeated rows are packed each time.
+
+    The name of a special token in a text becomes that token, or ordinary text without ``special_tokens``.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(tokenizer)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
-    pieces = stored(texts.mapInArrow(lambda batches: _pieces(batches, definition, capacity, end_token), schema + ", task int, nth long"),
-                    "pieces")
-    sizes = pieces.groupBy("task", "length").count().toPandas()
-    counts = np.zeros((int(sizes["task"].max()) + 1 if len(sizes) else 1, capacity + 1), np.int64)
-    counts[sizes["task"].to_numpy(int), sizes["length"].to_numpy(int)] = sizes["count"]
-    before = spark.sparkContext.broadcast(np.cumsum(counts, axis=0) - counts)
-    places = spark.sparkContext.broadcast(_places(plan_sequences(counts.sum(axis=0))))
-    placed = pieces.mapInArrow(lambda batches: _placed(batches, places, before), schema + ", sequence_id long, offset long")
-    return placed.withColumnRenamed("id", id_col)
+    pieces = stored(texts.mapInArrow(lambda batches: _pieces(batches, definition, special_tokens, capacity, end_token),
+                                     schema + ", task int, nth long"), "pieces")
+    # As large as tasks times lengths, so it is written and its size known: Spark sends it to every task only while it is small.
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored(pieces.groupBy("task", "length").count().select(
+        "task", "length", "count", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")), "sizes")
+    histogram = np.zeros(capacity + 1, np.int64)
+    for row in sizes.groupBy("length").agg(F.sum("count")).collect():
+        histogram[row[0]] = row[1]
+    place = _placement(spark.sparkContext.broadcast(_places(plan_sequences(histogram))))
+    return (pieces.join(sizes, ["task", "length"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
+            .select(F.col("id").alias(id_col), *PIECE, "place.*"))
