@@ -126,17 +126,12 @@ def cut_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(padded, np.uint8).reshape(-1, WINDOW), counts
 
 
-def train(texts: list[bytes], labels: list[str], epochs: int = 12, windows_per_text: int = 6,
-          seed: int = 0) -> ByteNetwork:
-    """Fit the network by Adam on up to ``windows_per_text`` windows of each text, drawn at random."""
+def train(texts: list[bytes], labels: list[str], epochs: int = 3, seed: int = 0) -> ByteNetwork:
+    """Fit the network by Adam on all windows of the texts."""
     draw = np.random.default_rng(seed)
     languages = sorted(set(labels))
     windows, counts = cut_windows(texts)
-    owner = np.repeat(np.arange(len(texts)), counts)
-    order = np.lexsort((draw.random(len(owner)), owner))
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    chosen = order[place < windows_per_text]
-    windows, targets = windows[chosen], np.searchsorted(languages, np.array(labels, dtype=object)[owner[chosen]].astype(str))
+    targets = np.repeat(np.searchsorted(languages, labels), counts)
     weight = 1 / np.bincount(targets, minlength=len(languages))[targets]
     weight *= len(targets) / weight.sum()
     wide = FILTERS * len(WIDTHS)
@@ -184,10 +179,9 @@ def sample_by_label(rows: DataFrame, label: str, per_label: int, id_col: str) ->
 
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                    per_language: int = 600, sample_chars: int = 4000) -> ByteNetwork | None:
-    """Train on at most ``per_language`` texts of each language and up to ``sample_chars``
-    characters of each. None without labelled texts."""
-    texts = labelled.select(id_col, lang_col, F.lower(F.substring(text_col, 1, sample_chars)).alias("__text")).where(
+                    per_language: int = 600) -> ByteNetwork | None:
+    """Train on at most ``per_language`` whole texts of each language. None without labelled texts."""
+    texts = labelled.select(id_col, lang_col, F.lower(text_col).alias("__text")).where(
         F.col("__text").rlike(r"\p{L}"))
     rows = sample_by_label(texts, lang_col, per_language, id_col).select(lang_col, "__text").collect()
     rows.sort(key=tuple)

@@ -235,11 +235,11 @@ def _calibrate(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", per_label: int = 2000, sample_chars: int = 20000) -> SubsequenceMachine | None:
-    """Train on at most ``per_label`` texts of each label (1 or 0) and up to ``sample_chars``
-    characters of each. The labels are sampled before they meet the texts. None unless both occur."""
+                   label_col: str = "toxic", per_label: int = 2000) -> SubsequenceMachine | None:
+    """Train on at most ``per_label`` whole texts of each label (1 or 0). The labels are sampled before they
+    meet the texts. None unless both occur."""
     chosen = sample_by_label(labels.select(id_col, label_col), label_col, per_label, id_col)
-    texts = docs.select(id_col, F.lower(F.substring(text_col, 1, sample_chars)).alias("__text"))
+    texts = docs.select(id_col, F.lower(text_col).alias("__text"))
     rows = texts.join(F.broadcast(chosen), id_col).where(F.col("__text").isNotNull()).select(label_col, "__text")
     rows = sorted(map(tuple, rows.collect()))
     return train([row[1] for row in rows], [row[0] for row in rows]) if len({row[0] for row in rows}) == 2 else None
