@@ -4,6 +4,8 @@ Texts are put into a canonical form (case, punctuation, copyright lines and
 equivalent spellings do not matter), and the digest of that form is joined to the
 digests of the known licences. A document, each of its paragraphs and each of its
 lines counts as a text of its own, so a notice inside a longer document is found too.
+A licence of several paragraphs is looked for wherever its first words stand: as many
+characters as the licence has are digested from there, however the lines are broken.
 """
 
 from __future__ import annotations
@@ -179,7 +181,7 @@ def wordings(name: str) -> list[str]:
     texts = [TEXTS[name]] if name in TEXTS else []
     for end in ENDS:
         texts += [text[:text.index(end) + size] for text in texts[:1] if end in text for size in (0, len(end))]
-    texts += [f"{NAMES[name][0]}\n{text}" for text in texts]
+    texts += [f"{title}\n{text}" for text in texts for title in [*NAMES[name], f"{NAMES[name][0]} ({name})"]]
     for header in HEADERS.get(name, []):
         texts += [header, header.strip().split("\n\n")[0]]
     return texts + [f"SPDX-License-Identifier: {name}{suffix}" for suffix in ("", "-only", "-or-later")]
@@ -194,10 +196,20 @@ EQUIVALENT = [
 ]
 
 
+#: What follows the word "copyright" where a line of a licence begins with it by chance; a holder's name follows otherwise.
+TERMS = [
+    "also", "and", "are", "disclaimer", "doctrines", "holder", "holders", "if", "including", "interest", "law", "laws", "license",
+    "licence", "like", "line", "more", "notice", "notices", "on", "or", "owner", "owners", "ownership", "patent", "permission",
+    "statement", "the software", "then", "those", "treaty",
+]
+COPYRIGHT_LINE = (r"(?m)^[^\w\n]*(copyright[^\w\n]++(?!(" + "|".join(TERMS) + r")\b)|copyright\d|©|\(c\)\s*\d{4}).*$"
+                  r"|^[^\w\n]*all rights reserved[^\w\n]*$")
+
+
 def plain(text: Column) -> Column:
     """Lower-case words with single spaces; line breaks stay and copyright lines are blank."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\W*(\(c\)|©|\d{4})|©|\(c\)\s*\d{4}).*$", "")
-    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+    return F.regexp_replace(text, " ?\n ?", "\n")
 
 
 def canonical(part: Column) -> Column:
@@ -222,11 +234,49 @@ def known_licenses(spark: SparkSession, extra: dict[str, list[str]] | None = Non
     return known.select("license_id", F.sha2(form, 256).alias("digest"), F.length(form).alias("length")).distinct()
 
 
+#: Words by which the beginning of a licence is recognised.
+FIRST_WORDS = 5
+
+
+def known_passages(spark: SparkSession) -> DataFrame:
+    """``license_id``, ``digest``, ``length`` and first words (``opening``) of the texts with several paragraphs, without titles."""
+    rows = []
+    for name in NAMES:
+        texts = [TEXTS[name]] if name in TEXTS else []
+        texts += [text[:text.index(end)] for text in texts for end in ENDS if end in text]
+        rows += [(name, text) for text in texts + HEADERS.get(name, []) if "\n\n" in text.strip()]
+    form = canonical(plain(F.col("text")))
+    return spark.createDataFrame(rows, "license_id string, text string").select(
+        "license_id", F.sha2(form, 256).alias("digest"), F.length(form).alias("length"),
+        F.substring_index(form, " ", FIRST_WORDS).alias("opening")).distinct()
+
+
+def _passages(text: DataFrame, known: DataFrame) -> DataFrame:
+    """Licences that fill neither a whole document nor a paragraph of it."""
+    licenses = known_passages(text.sparkSession)
+    openings = sorted(row.opening for row in licenses.select("opening").distinct().collect())
+    longest = licenses.agg(F.max("length")).first()[0]
+    digests = [row.digest for row in known.select("digest").distinct().collect()]
+    # The look-ahead lets passages overlap, as some licences quote their own notice.
+    tail = F.lit(rf"(?<![^ ])(?=((?:{'|'.join(openings)}) .{{0,{longest}}}))")
+    paragraphs = F.transform(F.split("text", "\n\n+"), lambda part: F.sha2(canonical(part), 256))
+    return (text.withColumn("whole", canonical(F.col("text")))
+            .withColumn("tails", F.regexp_extract_all("whole", tail, F.lit(1)))
+            .where((F.size("tails") > 0) & ~F.sha2("whole", 256).isin(digests))
+            .select("id", F.filter(paragraphs, lambda digest: digest.isin(digests)).alias("found"), F.posexplode("tails").alias("position", "tail"))
+            .withColumn("opening", F.substring_index("tail", " ", FIRST_WORDS))
+            .join(F.broadcast(licenses), "opening")
+            .where((F.sha2(F.substring("tail", F.lit(1), F.col("length")), 256) == F.col("digest"))
+                   & F.substring("tail", F.col("length") + 1, F.lit(1)).isin("", " ") & ~F.array_contains("found", F.col("digest")))
+            .select("id", "license_id", F.lit("passage").alias("scope"), "position"))
+
+
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   extra: dict[str, list[str]] | None = None) -> DataFrame:
     """One row for each text that is a known licence: the document's id, ``license_id``,
-    ``scope`` (``document``, ``paragraph`` or ``line``) and ``position``, the number of
-    that paragraph or line from 0.
+    ``scope`` (``document``, ``paragraph``, ``line`` or ``passage``) and ``position``, the number of
+    that paragraph or line from 0; for a passage, which runs over several paragraphs or ends inside one, its
+    number among the places where the document reads like the beginning of a licence.
 
     A single-line paragraph counts as a line, and a single-line document as a
     document only. Null and empty texts match nothing; repeated rows match each time.
@@ -236,18 +286,17 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lengths = [row.length for row in known.select("length").distinct().collect()]
     text = docs.select(F.col(id_col).alias("id"), plain(F.col(text_col)).alias("text"))
 
-    several = r"\S\s*\n\s*\S"
+    several = r"[^\n]\n+[^\n]"
     unit = F.explode(F.array(F.lit("document"), F.lit("paragraph"), F.lit("line"))).alias("scope")
     parts = (F.when(F.col("scope") == "document", F.array("text"))
              .when(~F.col("text").rlike(several), F.array().cast("array<string>"))
              .when(F.col("scope") == "line", F.split("text", "\n"))
-             .otherwise(F.split("text", r"\n\s*\n")))
+             .otherwise(F.split("text", "\n\n+")))
     found = (text.select("id", "text", unit)
              .select("id", "scope", F.posexplode(parts).alias("position", "part"))
              .where((F.col("scope") != "paragraph") | F.col("part").rlike(several))
-             .where(F.length("part") <= 2 * max(lengths))
              .withColumn("part", canonical(F.col("part")))
              .where(F.length("part").isin(lengths))
              .withColumn("digest", F.sha2("part", 256)))
-    return (found.join(F.broadcast(known.drop("length")), "digest")
-            .select(F.col("id").alias(id_col), "license_id", "scope", "position"))
+    found = found.join(F.broadcast(known.drop("length")), "digest").select("id", "license_id", "scope", "position")
+    return found.unionByName(_passages(text, known)).withColumnRenamed("id", id_col)

@@ -64,14 +64,15 @@ def test_contamination_matches_brute_force(spark):
     assert find_contamination(documents(spark, texts), benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
-def test_packing_is_a_round_trip(spark):
+@pytest.mark.parametrize("special_tokens", [True, False])
+def test_packing_is_a_round_trip(spark, special_tokens):
     from tokenizers import Tokenizer
     draw = random.Random(4)
-    texts = [None, "", " ", "a  b   c\n \n d", "<|endoftext|>", "x" * 3000, "\t y  z \x85 　 é"]
+    texts = [None, "", " ", "a  b   c\n \n d", "<|endoftext|>", "a  <|endoftext|>  b", "x" * 3000, "\t y  z \x85 　 é"]
     texts += ["".join(draw.choice(" \n'éab1.,中") for _ in range(draw.randrange(400))) for _ in range(150)]
     tokenizer = Tokenizer.from_str(read_tokenizer())
-    tokenizer.encode_special_tokens = True
-    rows = pack_documents(documents(spark, texts), read_tokenizer(), capacity=64).collect()
+    tokenizer.encode_special_tokens = not special_tokens
+    rows = pack_documents(documents(spark, texts), read_tokenizer(), capacity=64, special_tokens=special_tokens).collect()
     pieces, sequences = defaultdict(dict), defaultdict(list)
     for r in rows:
         pieces[r.doc_id][r.piece] = r
@@ -186,6 +187,18 @@ print()"""
     assert {(r.doc_id - len(texts), r.license_id) for r in found if r.doc_id >= len(texts)} == {(0, "Apache-2.0"), (1, "GPL-2.0")}
 
 
+def test_licences_are_found_as_people_write_them(spark):
+    mit, bsd = TEXTS["MIT"].strip(), TEXTS["BSD-3-Clause"].strip()
+    commented = "\n".join(f"// {line}".rstrip() for line in mit.split("\n"))
+    texts = ["The MIT License (MIT)\n\nCopyright (c) 2015 Jane Doe\n\n" + mit, "Copyright Jane Doe and contributors\n\n" + mit,
+             "Copyright 2001, Jane Doe\nAll rights reserved.\n\n" + bsd, f"# Tool\n\nIt works.\n\n## Licence\n{mit}\n\nThanks!",
+             f"{commented}\nint main() {{}}", f"one\n\n{mit}\n\ntwo\n\n{bsd}", mit[:-30] + "\n\nand so on", "x " + mit.replace("deal", "trade"),
+             "word" + "\n" * 100_000 + "word", " \n" * 100_000, "\n\n\n" + mit.replace("\n\n", "\n" * 5000)]
+    found = {(r.doc_id, r.license_id, r.scope) for r in find_licenses(documents(spark, texts)).collect()}
+    assert found == {(0, "MIT", "document"), (1, "MIT", "document"), (2, "BSD-3-Clause", "document"), (3, "MIT", "passage"),
+                     (4, "MIT", "passage"), (5, "MIT", "passage"), (5, "BSD-3-Clause", "passage"), (10, "MIT", "document")}
+
+
 def test_fixity_audit_finds_exactly_the_damage(spark):
     schema = "file string, offset long, payload string, node int"
     rows = [(f"f{i % 3}", i * 700, f"record {i}" * 20, 0) for i in range(600)] + [("g", 0, None, 0), (None, 5, "x", 0)]
