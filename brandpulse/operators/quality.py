@@ -6,29 +6,22 @@ returns its violations; a strict build raises before it publishes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brandpulse.functions.scalars import DATETIME_PREFIX, INTEGER_TEXT
 
-# Not-null checks of the star schema, as (table, column).
-NOT_NULL = (
-    ("dim_date", "date_key"), ("dim_brand", "brand_id"), ("dim_campaign", "campaign_id"),
-    ("fact_posts", "post_id"), ("fact_posts", "brand_id"), ("fact_posts", "campaign_id"),
-    ("fact_posts", "date_key"), ("dim_comments", "comment_id"), ("dim_comments", "post_id"),
-)
-# Primary keys of the star schema, as (table, column).
-PRIMARY_KEYS = (
-    ("dim_date", "date_key"), ("dim_brand", "brand_id"), ("dim_campaign", "campaign_id"),
-    ("fact_posts", "post_id"), ("dim_comments", "comment_id"),
-)
-# Foreign keys, as (name, child table, child column, parent table, parent column).
-FOREIGN_KEYS = (
-    ("FK_Posts_Brand", "fact_posts", "brand_id", "dim_brand", "brand_id"),
-    ("FK_Posts_Campaign", "fact_posts", "campaign_id", "dim_campaign", "campaign_id"),
-    ("FK_Posts_Date", "fact_posts", "date_key", "dim_date", "date_key"),
-    ("FK_Comments_Post", "dim_comments", "post_id", "fact_posts", "post_id"),
+# Primary keys of the star schema, as (table, column), with the foreign key that refers to each, as (name, table, column).
+# None of these columns may be null.
+KEYS = (
+    (("dim_date", "date_key"), ("FK_Posts_Date", "fact_posts", "date_key")),
+    (("dim_brand", "brand_id"), ("FK_Posts_Brand", "fact_posts", "brand_id")),
+    (("dim_campaign", "campaign_id"), ("FK_Posts_Campaign", "fact_posts", "campaign_id")),
+    (("fact_posts", "post_id"), ("FK_Comments_Post", "dim_comments", "post_id")),
+    (("dim_comments", "comment_id"), None),
 )
 COMMENT_ID_LIMIT = 100
 # Published names of the warehouse tables, in load-check order.
@@ -43,57 +36,78 @@ def _union(dfs: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _key_uses(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every use of a key as (key_set, key, parents, children), from one pass over each table."""
+    columns: dict[str, list[Column]] = {}
+    for key_set, (primary, foreign) in enumerate(KEYS):
+        for table, column, parents in [(*primary, 1), *([(*foreign[1:], 0)] if foreign else [])]:
+            columns.setdefault(table, []).append(F.struct(
+                F.lit(key_set).alias("key_set"), F.col(column).cast("string").alias("key"),
+                F.lit(parents).alias("parents"), F.lit(1 - parents).alias("children")))
+    # A use that counts for nothing keeps the keys of empty tables in the result.
+    spark = next(iter(tables.values())).sparkSession
+    none = spark.range(len(KEYS)).select(F.col("id").cast("int").alias("key_set"), F.lit(None).cast("string").alias("key"),
+                                         F.lit(0).alias("parents"), F.lit(0).alias("children"))
+    return _union([none, *(tables[table].select(F.inline(F.array(*uses))) for table, uses in columns.items())])
+
+
+def key_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per entry of ``KEYS`` with all that its checks count.
+
+    Primary and foreign keys are grouped together: a value with several parents repeats, one with
+    children alone is an orphan. Common values are counted before the shuffle, so none is hot.
+    """
+    per_key = _key_uses(tables).groupBy("key_set", "key").agg(F.sum("parents").alias("parents"), F.sum("children").alias("children"))
+    known = F.col("key").isNotNull()
+    repeated, orphan = known & (F.col("parents") > 1), known & (F.col("parents") == 0)
+
+    def total(value: Column, condition: Column) -> Column:
+        return F.sum(F.when(condition, value).otherwise(0))
+
+    return per_key.groupBy("key_set").agg(
+        total(F.col("parents"), ~known).alias("null_parents"), total(F.col("children"), ~known).alias("null_children"),
+        total(F.col("parents"), F.length("key") > COMMENT_ID_LIMIT).alias("long_parents"),
+        F.count_if(repeated).alias("repeated_values"), total(F.col("parents"), repeated).alias("repeated_rows"),
+        F.count_if(orphan).alias("orphan_values"), total(F.col("children"), orphan).alias("orphan_rows"))
+
+
+def _per_key(tables: dict[str, DataFrame], schema: str, rows_of: Callable[[tuple, tuple | None], list[tuple]]) -> DataFrame:
+    """The rows that ``rows_of`` makes of each key's summary; text stands for itself, columns for counts."""
+    names = schema.split()
+    rows = F.lit(None)
+    for key_set, (primary, foreign) in enumerate(KEYS):
+        own = [F.struct(*[(F.lit(value) if isinstance(value, str) else value).alias(name) for name, value in zip(names, row, strict=True)])
+               for row in rows_of(primary, foreign)]
+        if own:
+            rows = F.when(F.col("key_set") == key_set, F.array(*own)).otherwise(rows)
+    return key_summary(tables).select(F.inline(rows))
+
+
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     """Null rows per key column; rows over the comment-id length limit."""
-    parts = []
-    for table, column in NOT_NULL:
-        c = F.col(column)
-        too_long = (F.count_if(F.length(c) > COMMENT_ID_LIMIT) if (table, column) == ("dim_comments", "comment_id")
-                    else F.lit(0).cast("bigint"))
-        parts.append(tables[table].agg(F.count_if(c.isNull()).alias("null_rows"), too_long.alias("too_long"))
-                     .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                             "null_rows", "too_long"))
-    return _union(parts)
+    none = F.lit(0).cast("bigint")
+    return _per_key(tables, "table_name column_name null_rows too_long", lambda primary, foreign: [
+        (*primary, F.col("null_parents"), none if foreign else F.col("long_parents")),
+        *([(*foreign[1:], F.col("null_children"), none)] if foreign else [])])
 
 
 def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct non-null values that repeat, and the rows beyond the first of each."""
-    parts = []
-    for table, column in PRIMARY_KEYS:
-        per_value = tables[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(per_value.where("n > 1").agg(
-            F.count(F.lit(1)).alias("repeated_values"),
-            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("surplus_rows"))
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    "repeated_values", "surplus_rows"))
-    return _union(parts)
-
-
-def _orphans(child: DataFrame, ccol: str, parent: DataFrame, pcol: str) -> DataFrame:
-    keys = parent.select(F.col(pcol).alias("_k")).distinct()
-    rows = child.where(F.col(ccol).isNotNull()).select(F.col(ccol).alias("_k"))
-    return rows.join(keys, "_k", "left_anti")
+    return _per_key(tables, "table_name column_name repeated_values surplus_rows", lambda primary, _: [
+        (*primary, F.col("repeated_values"), F.col("repeated_rows") - F.col("repeated_values"))])
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-null key has no parent row, and the distinct such keys."""
-    parts = []
-    for name, ct, cc, pt, pc in FOREIGN_KEYS:
-        orphans = _orphans(tables[ct], cc, tables[pt], pc)
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                                 F.count_distinct("_k").alias("orphan_values"))
-                     .select(F.lit(name).alias("fk_name"), "orphan_rows", "orphan_values"))
-    return _union(parts)
+    return _per_key(tables, "fk_name orphan_rows orphan_values", lambda _, foreign: [
+        (foreign[0], F.col("orphan_rows"), F.col("orphan_values"))] if foreign else [])
 
 
 def relationship_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Each declared foreign key with its tables, columns and orphan rows."""
-    fk = check_foreign_keys(tables)
-    spark = fk.sparkSession
-    declared = spark.createDataFrame(
-        [(n, ct, cc, pt, pc) for n, ct, cc, pt, pc in FOREIGN_KEYS],
-        "fk_name string, parent_table string, parent_column string, referenced_table string, referenced_column string")
-    return declared.join(fk.select("fk_name", "orphan_rows"), "fk_name")
+    return _per_key(
+        tables, "fk_name parent_table parent_column referenced_table referenced_column orphan_rows",
+        lambda primary, foreign: [(*foreign, *primary, F.col("orphan_rows"))] if foreign else [])
 
 
 def table_row_counts(tables: dict[str, DataFrame], names: tuple[tuple[str, str], ...] = TABLE_NAMES) -> DataFrame:
@@ -104,22 +118,10 @@ def table_row_counts(tables: dict[str, DataFrame], names: tuple[tuple[str, str],
 
 def warehouse_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """All constraint checks as (check, table_name, column_name, violations): 19 rows."""
-    nn = check_not_null(tables)
-    parts = [nn.select(F.lit("not_null").alias("check"), "table_name", "column_name",
-                       F.col("null_rows").alias("violations"))]
-    for table, column in PRIMARY_KEYS:
-        per_value = tables[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(per_value.where("n > 1").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
-                     .select(F.lit("primary_key").alias("check"), F.lit(table).alias("table_name"),
-                             F.lit(column).alias("column_name"), "violations"))
-    for _name, ct, cc, pt, pc in FOREIGN_KEYS:
-        parts.append(_orphans(tables[ct], cc, tables[pt], pc).agg(F.count(F.lit(1)).alias("violations"))
-                     .select(F.lit("foreign_key").alias("check"), F.lit(ct).alias("table_name"),
-                             F.lit(cc).alias("column_name"), "violations"))
-    parts.append(nn.where((F.col("table_name") == "dim_comments") & (F.col("column_name") == "comment_id"))
-                 .select(F.lit("max_length").alias("check"), "table_name", "column_name",
-                         F.col("too_long").alias("violations")))
-    return _union(parts)
+    return _per_key(tables, "check table_name column_name violations", lambda primary, foreign: [
+        ("not_null", *primary, F.col("null_parents")), ("primary_key", *primary, F.col("repeated_rows")),
+        *([("not_null", *foreign[1:], F.col("null_children")), ("foreign_key", *foreign[1:], F.col("orphan_rows"))] if foreign
+          else [("max_length", *primary, F.col("long_parents"))])])
 
 
 def table_previews(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
