@@ -10,7 +10,9 @@ characters as the licence has are digested from there, however the lines are bro
 
 from __future__ import annotations
 
+from functools import reduce
 from importlib.resources import files
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,22 +204,22 @@ TERMS = [
     "licence", "like", "line", "more", "notice", "notices", "on", "or", "owner", "owners", "ownership", "patent", "permission",
     "statement", "the software", "then", "those", "treaty",
 ]
-COPYRIGHT_LINE = (r"(?m)^[^\w\n]*(copyright[^\w\n]++(?!(" + "|".join(TERMS) + r")\b)|copyright\d|©|\(c\)\s*\d{4}).*$"
-                  r"|^[^\w\n]*all rights reserved[^\w\n]*$")
+COPYRIGHT_LINE = (r"(?m)^[^\w\n]*(copyright[^\w\n]++(?!(" + "|".join(TERMS) + r")\b)|copyright\d|©|\(c\)\s*\d{4}"
+                  r"|all rights reserved[^\w\n]*$).*$")
 
 
 def plain(text: Column) -> Column:
     """Lower-case words with single spaces; line breaks stay and copyright lines are blank."""
     text = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
-    return F.regexp_replace(text, " ?\n ?", "\n")
+    return F.replace(F.replace(text, F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n"))
 
 
 def canonical(part: Column) -> Column:
     """One plain text on one line, with equivalent spellings alike."""
-    part = F.concat(F.lit(" "), F.regexp_replace(part, r"\s+", " "), F.lit(" "))
+    part = F.concat(F.lit(" "), F.regexp_replace(part, "\n+", " "), F.lit(" "))
     for spelling, same in EQUIVALENT:
         part = F.replace(part, F.lit(spelling), F.lit(same))
-    return F.trim(F.regexp_replace(part, " +", " "))
+    return F.trim(F.regexp_replace(part, "  +", " "))
 
 
 def known_licenses(spark: SparkSession, extra: dict[str, list[str]] | None = None) -> DataFrame:
@@ -251,10 +253,18 @@ def known_passages(spark: SparkSession) -> DataFrame:
         F.substring_index(form, " ", FIRST_WORDS).alias("opening")).distinct()
 
 
-def _passages(text: DataFrame, known: DataFrame) -> DataFrame:
+def telling_words(openings: list[str]) -> list[str]:
+    """The longest word of each opening that every spelling has, so that texts without any need no closer look."""
+    changed = {word for _, same in EQUIVALENT for word in same.split()}
+    return sorted({max((word for word in opening.split() if not any(part in word for part in changed)), key=len) for opening in openings})
+
+
+def _passages(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Licences that fill neither a whole document nor a paragraph of it."""
-    licenses = known_passages(text.sparkSession)
+    licenses = known_passages(docs.sparkSession)
     openings = sorted(row.opening for row in licenses.select("opening").distinct().collect())
+    lower = F.lower("text")
+    text = docs.where(reduce(or_, [lower.contains(word) for word in telling_words(openings)])).select("id", plain(F.col("text")).alias("text"))
     longest = licenses.agg(F.max("length")).first()[0]
     digests = [row.digest for row in known.select("digest").distinct().collect()]
     # The look-ahead lets passages overlap, as some licences quote their own notice.
@@ -284,7 +294,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     known = known_licenses(docs.sparkSession, extra)
     # No text can match whose canonical length no licence has, which spares most digests.
     lengths = [row.length for row in known.select("length").distinct().collect()]
-    text = docs.select(F.col(id_col).alias("id"), plain(F.col(text_col)).alias("text"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    text = docs.select("id", plain(F.col("text")).alias("text"))
 
     several = r"[^\n]\n+[^\n]"
     unit = F.explode(F.array(F.lit("document"), F.lit("paragraph"), F.lit("line"))).alias("scope")
@@ -299,4 +310,4 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .where(F.length("part").isin(lengths))
              .withColumn("digest", F.sha2("part", 256)))
     found = found.join(F.broadcast(known.drop("length")), "digest").select("id", "license_id", "scope", "position")
-    return found.unionByName(_passages(text, known)).withColumnRenamed("id", id_col)
+    return found.unionByName(_passages(docs, known)).withColumnRenamed("id", id_col)
