@@ -127,13 +127,16 @@ def best_of_pairs(pairs: DataFrame, k: int, low: int, high: int) -> DataFrame:
 
 def pair_blocks(anchors: DataFrame, anchor_blocks: int, rows: DataFrame, row_blocks: int, width: int) -> DataFrame:
     """Every block of anchors beside every block of rows. The join's key holds a number of row blocks
-    as well, so that few blocks of anchors still make many tasks."""
+    as well, so that few blocks of anchors still make many tasks.
+
+    Blocks are always shuffled: stored vectors can be many times larger in memory than their files,
+    whose size Spark goes by when it chooses tables to collect and send to every task."""
     copies = -(-row_blocks // BLOCKS_PER_COPY)
     left = blocks(anchors, "anchors", anchor_blocks, width).withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     right = rows.withColumn("copy", F.pmod("block", F.lit(copies))).withColumn(
         "anchors", F.explode(F.sequence(F.lit(0), F.lit(anchor_blocks - 1))))
-    return right.join(left, ["anchors", "copy"])
+    return right.join(left.hint("merge"), ["anchors", "copy"])
 
 
 def merge_slots(positives: Column, found: Column, k: int, low: int) -> Column:
@@ -177,11 +180,11 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
     near = best_of_pairs(pair_blocks(anchors, anchor_blocks, dealt, row_blocks, width or 0), positives, low, high)
     near = stored(near.groupBy("anchor_id").agg(
         F.sort_array(F.collect_list(F.struct("place", "score", "id"))).alias("positives")), "positives")
-    anchors = anchors.join(near.select(F.col("anchor_id").alias("id"), F.col("positives.score").alias("scores")), "id")
+    anchors = anchors.join(near.select(F.col("anchor_id").alias("id"), F.col("positives.score").alias("scores")).hint("merge"), "id")
     found = best_of_pairs(pair_blocks(anchors, anchor_blocks, dealt, row_blocks, width or 0), negatives, low, high)
     found = found.groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct("slot", "place", "score", "id"))).alias("found"))
     ordered = F.transform("found", lambda row: F.struct(row.slot.alias("slot"), row.score.alias("score"), row.id.alias("id")))
-    merged = near.join(found, "anchor_id").select(
+    merged = near.join(found.hint("merge"), "anchor_id").select(
         "anchor_id", F.explode(merge_slots(F.col("positives"), ordered, negatives, low)).alias("of"))
     return (merged.select("anchor_id", "of.positive_id", "of.positive_score", F.posexplode("of.negatives").alias("place", "negative"))
             .select("anchor_id", "positive_id", (F.col("place") + 1).cast("int").alias("rank"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from brandpulse.llm import hard_negatives
 from brandpulse.llm.hard_negatives import mine_hard_negatives
+from brandpulse.llm.storage import stored
 
 SCHEMA = "vec_id long, embedding array<double>, label int, score string, anchors int"
 
@@ -47,6 +48,15 @@ def test_matches_a_plain_search(spark, monkeypatch, block_rows):
     assert set(found) == brute_force(rows, lambda i: i % 5 == 0, 5, 3, 50, 95, 256)
 
 
+def test_blocks_are_not_collected_however_small_their_files(spark):
+    rows = spark.createDataFrame([(i, "a", [0.0] * 4) for i in range(9)], "id long, label string, vector array<double>")
+    dealt = stored(hard_negatives.blocks(rows, "block", 3, 4), "vector_blocks")
+    pairs = hard_negatives.pair_blocks(rows, 2, dealt, 3, 4)
+    assert pairs.count() == 6
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_tables_without_anchors_or_rows_give_nothing(spark):
     table = spark.createDataFrame([(1, [0.5], 1, None, 1), (2, [0.5], 1, None, 1)], SCHEMA)
     assert mine_hard_negatives(table, F.col("id") > 5).count() == 0
