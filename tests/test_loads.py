@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from brandpulse.plans import builds, loading
 from brandpulse.session import new_run_dir
+from brandpulse.sources import raw_items
+from brandpulse.sources.raw_items import with_parsed
 from brandpulse.sources.store import Store
 from brandpulse.sources.tables import STAGED_TABLES
 from brandpulse.streaming.incremental_stream import run_stream, stream_result
@@ -150,3 +152,27 @@ def test_append_creates_missing_table(spark, base):
     table = store.refresh().staged("staged_fb_posts")
     assert table.count() > 0 and {r.batch_id for r in table.select("batch_id").distinct().collect()} == {7}
     assert "batch_id" in table.columns
+
+
+def test_only_chosen_items_are_parsed(spark, monkeypatch):
+    """The landed rows are made up: 20 posts of one fetch, each with a comment fetch of three."""
+    base, counts = new_run_dir(spark, "made"), []
+    posts = spark.range(20).selectExpr(
+        "1L fetch_id", "int(id) feed_pos", "'A' page", "timestamp_seconds(1) fetched_at",
+        "to_json(struct(string(id) postId, concat('u', id) url)) item")
+    comments = spark.range(60).selectExpr(
+        "100 + id div 3 fetch_id", "int(id % 3) feed_pos", "'A' page", "timestamp_seconds(2) fetched_at",
+        "concat('u', id div 3) post_url", "to_json(struct(string(id) id, 'text' text)) item")
+    for name, table in (("fb_post_items", posts), ("ig_post_items", posts), ("fb_comment_items", comments)):
+        table.write.parquet(f"{base}/{name}.parquet")
+
+    def counted(items, schema):
+        counts.append(items.count())
+        return with_parsed(items, schema)
+
+    monkeypatch.setattr(raw_items, "with_parsed", counted)
+    chosen = spark.createDataFrame([("Facebook", 1, 4), ("Instagram", 1, 5)], "platform string, fetch_id long, feed_pos int")
+    new = loading.rows_for(loading.inputs_of(spark, base), chosen, comment_cap=2)
+    assert [r.post_id for r in new.fb_posts.collect()] == ["4"] and new.ig_posts.count() == 1
+    assert sorted((r.post_id, r.comment_id) for r in new.fb_comments.collect()) == [("4", "12"), ("4", "13")]
+    assert counts == [1, 1, 2]
