@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from brandpulse.operators import flatten as fl
-from brandpulse.sources.raw_items import IG_POST_SCHEMA, with_parsed
+from brandpulse.session import new_run_dir
+from brandpulse.sources.raw_items import IG_POST_SCHEMA, KINDS, land_items, with_parsed
 
 
 def landed(spark, *items):
@@ -42,3 +43,20 @@ def test_comment_with_an_owner_that_is_text(spark):
     rows = fl.explode_ig_comments(items).orderBy("comment_pos").collect()
     assert [(r.comment_id, r.author_username, r.is_verified, r.comment_likes) for r in rows] == [
         ("c1", "flat", False, 2), ("p_comment_1", "nested", True, 0)]
+
+
+def test_landing_keeps_no_parsed_table_in_memory(spark, monkeypatch):
+    """The rows are made up; two of them are not complete objects."""
+    base, out = new_run_dir(spark, "made"), new_run_dir(spark, "made")
+    for table, _ in KINDS.values():
+        landed(spark, '{"id":"1"}', '{"id":', '{"id":"2"}', None).write.parquet(f"{base}/{table}.parquet")
+
+    def cache(rows):
+        raise AssertionError("parsed items are held in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "cache", cache)
+    paths = land_items(spark, base, out)
+    for kind in KINDS:
+        assert sorted(r[0] for r in spark.read.parquet(paths[kind]).select("j.id").collect()) == ["1", "2"]
+        rejects = spark.read.parquet(paths[f"{kind}_rejects"]).select("feed_pos", "raw_item").collect()
+        assert sorted(map(tuple, rejects)) == [(1, '{"id":'), (3, None)]
