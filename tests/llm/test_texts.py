@@ -110,23 +110,23 @@ def test_plans_use_every_piece_once(seed):
 
 @pytest.mark.parametrize("share", [backoff.FREQUENT, 0.01, 0.1])
 def test_backoff_scores_match_direct_counts(spark, monkeypatch, share):
-    """Which words and pairs count as frequent changes no score."""
+    """Which words and runs count as frequent changes no score."""
     monkeypatch.setattr(backoff, "FREQUENT", share)
     draw = random.Random(6)
     texts = [None, "", "one", "One two"] + [" ".join(draw.choice("abcdefgh") for _ in range(draw.randrange(40))) for _ in range(60)]
     texts += [" ".join(f"w{int(draw.paretovariate(0.5)) % 500}" for _ in range(30)) for _ in range(30)] + ["rare pair", "a rare pair b"]
     split = [(text or "").lower().split() for text in texts]
-    words = Counter(word for own in split for word in own)
-    pairs = Counter(pair for own in split for pair in zip(own, own[1:], strict=False))
-    total = sum(words.values())
+    seen = Counter(tuple(own[i:i + n]) for own in split for n in (1, 2, 3) for i in range(len(own) - n + 1))
+    total = sum(map(len, split))
+
+    def score(run):
+        if len(run) == 1:
+            return seen[run] / total
+        return seen[run] / seen[run[:-1]] if seen[run] >= 2 else 0.4 * score(run[1:])
+
     for r in score_documents(documents(spark, texts)).collect():
-        own, expected = split[r.doc_id], 0.0
-        for i, word in enumerate(own):
-            pair = (own[i - 1], word)
-            if i and pairs[pair] >= 2:
-                expected += math.log(pairs[pair] / words[own[i - 1]])
-            else:
-                expected += math.log((0.4 if i else 1) * words[word] / total)
+        own = split[r.doc_id]
+        expected = sum(math.log(score(tuple(own[max(0, i - 2):i + 1]))) for i in range(len(own)))
         assert r.n_words == len(own) and r.log_score == pytest.approx(expected)
         assert (r.mean_log_score is None) == (not own)
     assert score_documents(documents(spark, [])).count() == 0
