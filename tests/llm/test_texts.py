@@ -19,6 +19,7 @@ from brandpulse.llm.importance import kth_largest, resample
 from brandpulse.llm.licenses import NAMES, TEXTS, find_licenses
 from brandpulse.llm.packing import pack_documents, plan_sequences
 from brandpulse.llm.queries import read_tokenizer
+from brandpulse.llm.storage import stored
 
 DOCS = "doc_id long, text string, id string, length int"
 
@@ -213,3 +214,17 @@ def test_fixity_audit_finds_exactly_the_damage(spark):
 
 def test_tokenizer_folder_can_be_named():
     assert read_tokenizer(os.environ["TOKENIZER_DIR"]) == read_tokenizer()
+
+
+def test_backoff_counts_runs_in_parts(spark, monkeypatch):
+    """Each part of the runs counts its own, over chunks that come from several partitions, and a task gets few texts at a time."""
+    monkeypatch.setattr(backoff, "LEAST_PARTS", 5)
+    asked = []
+    monkeypatch.setattr(backoff, "stored", lambda rows, job: asked.append((job, stored(rows, job))) or asked[-1][1])
+    docs = documents(spark, ["a b c", " A b\tc ", "a b d", "b c"] * 3).repartition(4)
+    scores = {r.doc_id % 4: r.log_score for r in score_documents(docs).collect()}
+    assert scores[0] == scores[1] == pytest.approx(math.log(9 / 33) + math.log(9 / 9) + math.log(6 / 9))
+    assert scores[3] == pytest.approx(math.log(12 / 33) + math.log(9 / 12))
+    (_, chunks), (_, pairs), (_, triples) = asked
+    assert chunks.count() == 4 and {r.part for r in pairs.unionByName(triples).collect()} <= set(range(5))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "8m"
