@@ -11,6 +11,8 @@ before it, that gives a piece its place, so tokens are written once and never sh
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
 import re
 import zlib
@@ -21,27 +23,58 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandpulse.llm.storage import stored
 
-#: Distinct parts of texts from which on a worker forgets their tokens.
-REMEMBERED = 1_500_000
+#: Bytes of words and their tokens from which on a worker forgets them.
+REMEMBERED = 64 << 20
 #: New words that are tokenised as one text.
 SIDE_BY_SIDE = 30
+#: Bytes of texts whose words are looked up together; a longer text is on its own.
+TOGETHER = 16 << 20
+#: Pieces that are handed back at a time.
+HANDED_BACK = 1024
+#: White space to any tokeniser, as Arrow's patterns write it.
+SPACE = r"[\t-\r\x1c-\x1f\x{85}\pZ]"
+#: A word's first letters, and what follows from a punctuation mark or line break on. An apostrophe may belong to the word.
+LETTERS = r"(?s)^(?P<letters>[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+)(?P<rest>[\t-\r!-&(-/:-@\[-`{-~].*)$"
+
+
+class Memory:
+    """Tokens of the texts seen so far. They stay in Arrow columns, as an object for each would cost more than its tokens."""
+
+    def __init__(self, tokenise: Callable[[pa.StringArray], pa.BinaryArray]):
+        self.tokenise = tokenise
+        self._forget()
+
+    def _forget(self) -> None:
+        self.texts, self.tokens = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def look_up(self, texts: pa.StringArray) -> pa.BinaryArray:
+        if self.texts.nbytes + self.tokens.nbytes > REMEMBERED:
+            self._forget()
+        texts = texts.dictionary_encode()
+        found = pc.index_in(texts.dictionary, self.texts)
+        places, missing = found.fill_null(0).to_numpy().copy(), _flags(found.is_null())
+        new = texts.dictionary.filter(found.is_null())
+        places[missing] = len(self.texts) + np.arange(len(new))
+        self.texts, self.tokens = pa.concat_arrays([self.texts, new]), pa.concat_arrays([self.tokens, self.tokenise(new)])
+        return self.tokens.take(pa.array(places[texts.indices.to_numpy()]))
 
 
 class PieceTokenizer:
-    """Byte-level BPE that tokenises each distinct word once.
+    """Byte-level BPE that tokenises each distinct word once, whatever punctuation follows it.
 
-    Such a tokeniser never joins what stands before a space to the word after it, so a text can be cut
-    before every space that a word follows, and the parts' tokens put together. For the same reason
-    new words are tokenised side by side: each begins at a token that begins with a space.
+    Such a tokeniser never joins what stands before a space to the word after it, nor a word to the space
+    or the punctuation after it. So a text can be cut there, and the parts' tokens put together. For the same
+    reason new words are tokenised side by side: each begins at a token that begins with a space.
     """
 
-    def __init__(self, definition: str, special_tokens: bool):
+    def __init__(self, definition: str, special_tokens: bool, end: int):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = not special_tokens
@@ -49,55 +82,85 @@ class PieceTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
         self.begins[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a space
-        # By word, as it reads after a space; what a text begins with has a space before its key instead.
-        self.tokens: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.tokens) > REMEMBERED:
-            self.tokens = {}
-        parts = [self._cut(text) for text in texts]
-        found = [list(map(self.tokens.get, own)) for own in parts]
-        partly = [i for i, ids in enumerate(found) if None in ids]
-        unknown = list({part for i in partly for part, ids in zip(parts[i], found[i], strict=True) if ids is None})
-        for i in range(0, len(unknown), 10_000):
-            self._learn(unknown[i:i + 10_000])
-        for i in partly:
-            found[i] = map(self.tokens.__getitem__, parts[i])
-        return list(map(b"".join, found))
-
-    def _learn(self, parts: list[str]) -> None:
-        words = [part for part in parts if part and " " not in part]
-        rows = [" " + " ".join(words[i:i + SIDE_BY_SIDE]) for i in range(0, len(words), SIDE_BY_SIDE)]
-        ids = np.frombuffer(b"".join(self._ids(rows)), np.uint32)
-        starts = (4 * np.flatnonzero(self.begins[ids])).tolist()
-        whole = ids.tobytes()
-        self.tokens.update((word, whole[start:stop]) for word, start, stop in zip(words, starts, [*starts[1:], len(whole)], strict=True))
-        others = [part for part in parts if not part or " " in part]
-        self.tokens.update(zip(others, self._ids([part[1:] if part.startswith(" ") else " " + part for part in others]), strict=True))
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", encoding.ids).tobytes() for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _cut(self, text: str) -> list[str]:
-        if any(name in text for name in self.names):
-            return [" " + text]
-        if re.search(r" \s", text):
-            first, *others = re.split(r" (?=\S)", text)
-        else:
-            first, *others = text.split(" ")
-        return [" " + first, *others]
-
-
-_tokenizers: dict[tuple[int, bool], PieceTokenizer] = {}
-
-
-def _tokenizer(definition, special_tokens: bool) -> PieceTokenizer:
+        self.end = pa.array([np.array([end], "<u4").tobytes()], pa.binary())
+        self.after_space, self.after_letters = Memory(self._after_space), Memory(self._ids)
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, pa.Buffer]:
+        """How many ids each text has, and the ids of all texts as little-endian unsigned 32-bit numbers. The end
+        token closes each text."""
+        parts = self._cut(texts)
+        bounds = parts.offsets.to_numpy()
+        words, openings = parts.values.dictionary_encode(), parts.values.take(parts.offsets[:-1]).dictionary_encode()
+        known, opening = self._words(words.dictionary), self._ids(openings.dictionary)
+        places = words.indices.to_numpy().copy()
+        places[bounds[:-1]] = len(known) + openings.indices.to_numpy()
+        places = np.insert(places, bounds[1:], len(known) + len(opening))
+        ids = pa.concat_arrays([known, opening, self.end]).take(pa.array(places))
+        stops = np.frombuffer(ids.buffers()[1], np.int32)[bounds + np.arange(len(bounds))]
+        return np.diff(stops) // 4, ids.buffers()[2]
+
+    def _cut(self, texts: pa.StringArray) -> pa.ListArray:
+        """Each text's words. All but the first had a space before them."""
+        whole = functools.reduce(pc.or_, [pc.match_substring(texts, name) for name in self.names], pa.array(np.zeros(len(texts), bool)))
+        apart = pc.or_(whole, pc.match_substring_regex(texts, f"{SPACE} (?:{SPACE}|$)"))
+        rows = zip(texts.filter(apart).to_pylist(), whole.filter(apart).to_pylist(), strict=True)
+        others = pa.array([[text] if one else re.split(r" (?=\S)", text) for text, one in rows], pa.list_(pa.string()))
+        return _woven(apart, pc.split_pattern(texts.filter(pc.invert(apart)), " "), others)
+
+    def _words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The tokens of words with a space before them."""
+        cut = pc.extract_regex(words, LETTERS)
+        letters, rest = pc.coalesce(pc.struct_field(cut, "letters"), words), pc.struct_field(cut, "rest").fill_null("")
+        return pc.binary_join_element_wise(self.after_space.look_up(letters), self.after_letters.look_up(rest), b"")
+
+    def _after_space(self, words: pa.StringArray) -> pa.BinaryArray:
+        odd = pc.match_substring_regex(words, f"^$|^{SPACE}| ")
+        plain = words.filter(pc.invert(odd))
+        bounds = pa.array([*range(0, len(plain), SIDE_BY_SIDE), len(plain)], pa.int32())
+        ids = self._ids(_spaced(pc.binary_join(pa.ListArray.from_arrays(bounds, plain), " "))).buffers()[2]
+        starts = np.flatnonzero(self.begins[np.frombuffer(ids, np.uint32)])
+        if len(starts) != len(plain):
+            raise ValueError("This tokeniser does not begin each word with a token of its own")
+        return _woven(odd, _binary(np.append(starts, ids.size // 4), ids), self._ids(_spaced(words.filter(odd))))
+
+    def _ids(self, texts: pa.StringArray) -> pa.BinaryArray:
+        ids, stops = array("I"), [0]
+        for first in range(0, len(texts), 1000):
+            for encoding in self.tokenizer.encode_batch_fast(texts[first:first + 1000].to_pylist(), add_special_tokens=False):
+                ids.extend(encoding.ids)
+                stops.append(len(ids))
+        return _binary(np.array(stops), pa.py_buffer(ids.tobytes()))
+
+
+def _flags(values: pa.BooleanArray) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
+
+
+def _spaced(texts: pa.StringArray) -> pa.StringArray:
+    return pc.binary_join_element_wise("", texts, " ")
+
+
+def _woven(choice: pa.BooleanArray, no: pa.Array, yes: pa.Array) -> pa.Array:
+    """One column of two: the next of ``yes`` where the choice is true, else the next of ``no``."""
+    if not len(yes):
+        return no
+    return pa.concat_arrays([no, yes]).take(pa.array(np.argsort(np.argsort(_flags(choice), kind="stable"))))
+
+
+def _binary(bounds: np.ndarray, ids: pa.Buffer) -> pa.BinaryArray:
+    """The ids between each two bounds as one value."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((4 * bounds).astype(np.int32)), ids])
+
+
+_tokenizers: dict[tuple[int, bool, int], PieceTokenizer] = {}
+
+
+def _tokenizer(definition, special_tokens: bool, end: int) -> PieceTokenizer:
     """One tokeniser per worker process, so that later tasks find its words remembered."""
-    key = zlib.crc32(definition.value.encode()), special_tokens
+    key = zlib.crc32(definition.value.encode()), special_tokens, end
     if key not in _tokenizers:
         _tokenizers.clear()
-        _tokenizers[key] = PieceTokenizer(definition.value, special_tokens)
+        _tokenizers[key] = PieceTokenizer(definition.value, special_tokens, end)
     return _tokenizers[key]
 
 
@@ -110,25 +173,35 @@ ORIGIN = {"task": pa.int32(), "nth": pa.int64()}
 def _pieces(batches: Iterator[pa.RecordBatch], definition, special_tokens: bool, capacity: int,
             end: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, last = _tokenizer(definition, special_tokens), np.array([end], "<u4").tobytes()
-    task, cut = TaskContext.get().partitionId(), [0] * (capacity + 1)
+    tokenizer = _tokenizer(definition, special_tokens, end)
+    task, cut = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
     for batch in batches:
-        texts = batch["text"].to_pylist()
-        for first in range(0, len(texts), 256):
-            columns: dict[str, list] = {name: [] for name in ("row", *PIECE, *ORIGIN)}
-            for row, ids in enumerate(tokenizer.encode(texts[first:first + 256]), first):
-                ids += last
-                count = len(ids) // 4
-                begins = [0, *range(count % capacity or capacity, count, capacity)]
-                for piece, (start, stop) in enumerate(zip(begins, [*begins[1:], count], strict=True)):
-                    length = stop - start
-                    for column, value in zip(columns.values(), (row, piece, start, length, ids[4 * start:4 * stop], task, cut[length]),
-                                             strict=True):
-                        column.append(value)
-                    cut[length] += 1
-            ids = batch["id"].take(pa.array(columns["row"], pa.int64()))
+        for part in _parts(batch):
+            counts, ids = tokenizer.encode(part["text"])
+            pieces = -(-counts // capacity)
+            row = np.repeat(np.arange(len(counts)), pieces)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            shorter = (counts - (pieces - 1) * capacity)[row]
+            start = np.where(piece == 0, 0, shorter + (piece - 1) * capacity)
+            length = np.where(piece == 0, shorter, capacity)
+            nth = cut[length] + pd.Series(length).groupby(length).cumcount().to_numpy()
+            cut += np.bincount(length, minlength=capacity + 1)
+            columns = {"piece": piece, "start": start, "length": length, "ids": _binary(np.append(0, np.cumsum(length)), ids),
+                       "task": np.full(len(row), task), "nth": nth}
             types = PIECE | ORIGIN
-            yield pa.RecordBatch.from_arrays([ids, *[pa.array(columns[name], kind) for name, kind in types.items()]], ["id", *types])
+            typed = [pa.array(columns[name], kind) for name, kind in types.items()]
+            whole = pa.RecordBatch.from_arrays([part["id"].take(pa.array(row)), *typed], ["id", *types])
+            for first in range(0, len(row), HANDED_BACK):
+                yield whole.slice(first, HANDED_BACK)
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts are looked up together."""
+    sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64))
+    bounds = [0, *(np.flatnonzero(np.diff(sizes // TOGETHER)) + 1).tolist(), len(sizes)]
+    for first, stop in itertools.pairwise(bounds):
+        if stop > first:
+            yield batch.slice(first, stop - first)
 
 
 def exact_patterns(lengths: list[int], capacity: int) -> np.ndarray:

@@ -9,16 +9,17 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from brandpulse.llm import backoff
+from brandpulse.llm import backoff, packing
 from brandpulse.llm.backoff import score_documents
 from brandpulse.llm.decontaminate import drop_contaminated, find_contamination
 from brandpulse.llm.fixity import audit_replicas
 from brandpulse.llm.importance import kth_largest, resample
 from brandpulse.llm.langid import keep_identified, train
 from brandpulse.llm.licenses import NAMES, TEXTS, find_licenses
-from brandpulse.llm.packing import pack_documents, plan_sequences
+from brandpulse.llm.packing import PieceTokenizer, pack_documents, plan_sequences
 from brandpulse.llm.queries import read_tokenizer
 from brandpulse.llm.storage import stored
 
@@ -97,6 +98,37 @@ def test_packing_is_a_round_trip(spark, special_tokens):
     assert pack_documents(documents(spark, []), read_tokenizer()).count() == 0
 
 
+def test_a_word_is_tokenised_once_whatever_follows_it():
+    tokenizer, given = PieceTokenizer(read_tokenizer(), True, 2), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, plain=tokenizer.tokenizer, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    tokenizer.tokenizer = Recorder()
+    for text in ("A word, word. word!\n word", "The word; word\nand word?"):
+        tokenizer.encode(pa.array([text]))
+    assert " ".join(given).count("word") == 1
+
+
+@pytest.mark.parametrize("remembered", [packing.REMEMBERED, 500])
+def test_cut_texts_have_the_tokens_of_whole_ones(monkeypatch, remembered):
+    monkeypatch.setattr(packing, "REMEMBERED", remembered)
+    monkeypatch.setattr(packing, "TOGETHER", 2000)
+    draw, tokenizer = random.Random(8), PieceTokenizer(read_tokenizer(), True, 2)
+    some = ["it's", "don't", "e\u0301a", "été", "Слово", "ab1", "x×y", "中文", "-", "...", ",", "'", "_", "\n", "\t", "\xa0", "\x1c", "", "<|endoftext|>"]
+    texts = ["".join(draw.choice(some[:-1] if i % 9 else some) + draw.choice(["", " ", " "]) for _ in range(draw.randrange(40))) for i in range(600)]
+    rows = pa.RecordBatch.from_pydict({"text": texts})
+    parts = list(packing._parts(rows))
+    assert len(parts) > 5 and pa.Table.from_batches(parts).to_pydict() == {"text": texts}
+    found = []
+    for part in parts:
+        counts, ids = tokenizer.encode(part["text"])
+        found += [own.tolist() for own in np.split(np.frombuffer(ids, "<u4")[:counts.sum()], np.cumsum(counts)[:-1])]
+    assert found == [tokenizer.tokenizer.encode(text, add_special_tokens=False).ids + [2] for text in texts]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_plans_use_every_piece_once(seed):
     draw = np.random.default_rng(seed)
